@@ -72,6 +72,11 @@ def let(expr: Column, fn) -> Column:
     return F.get(F.transform(F.array(expr), fn), 0)
 
 
+def bind(fn, **exprs) -> Column:
+    """Evaluate each named expression once; ``fn`` receives a struct holding them by name."""
+    return let(F.struct(*[e.alias(k) for k, e in exprs.items()]), fn)
+
+
 def _edges(ring: Column, fn) -> Column:
     """``fn(p, q)`` for every consecutive vertex pair of ``ring``."""
 
