@@ -683,3 +683,47 @@ def canonical_polygonal(g, tol: float = 1e-9) -> Column:
         return F.concat(F.array(shell), holes)
 
     return F.when(g.isNotNull(), F.array_sort(F.transform(_polygons(g), poly)))
+
+
+# ---------------------------------------------------------------------------------------------
+# Native WKT text for the straight-edged 2-D kinds
+# ---------------------------------------------------------------------------------------------
+
+
+def _num(c: Column) -> Column:
+    return c.cast("string")
+
+
+def _seq_text(ring: Column) -> Column:
+    return F.concat(
+        F.lit("("),
+        F.array_join(F.transform(ring, lambda p: F.concat(_num(p["x"]), F.lit(" "), _num(p["y"]))), ","),
+        F.lit(")"),
+    )
+
+
+def to_wkt_simple(g) -> Column:
+    """WKT text of a 2-D POINT / LINESTRING / POLYGON / MULTI* geometry, built in the JVM.
+
+    Numbers use Spark's double-to-text conversion (very large or small values take an exponent,
+    which WKT readers accept). Other kinds give NULL; ``terralayer.sources.wkt.export_wkt`` writes
+    every kind with shortest round-trip numbers.
+    """
+    g = _c(g)
+    parts = g["parts"]
+
+    def poly(p):
+        return F.concat(F.lit("("), F.array_join(F.transform(p["rings"], _seq_text), ","), F.lit(")"))
+
+    def first_ring(p):
+        return _seq_text(F.get(p["rings"], 0))
+
+    body = (
+        F.when(g["kind"] == "POINT", first_ring(F.get(parts, 0)))
+        .when(g["kind"] == "LINESTRING", first_ring(F.get(parts, 0)))
+        .when(g["kind"] == "POLYGON", poly(F.get(parts, 0)))
+        .when(g["kind"] == "MULTIPOINT", F.concat(F.lit("("), F.array_join(F.transform(parts, first_ring), ","), F.lit(")")))
+        .when(g["kind"] == "MULTILINESTRING", F.concat(F.lit("("), F.array_join(F.transform(parts, first_ring), ","), F.lit(")")))
+        .when(g["kind"] == "MULTIPOLYGON", F.concat(F.lit("("), F.array_join(F.transform(parts, poly), ","), F.lit(")")))
+    )
+    return F.when(F.size(parts) == 0, F.concat(g["kind"], F.lit(" EMPTY"))).otherwise(F.concat(g["kind"], body))
