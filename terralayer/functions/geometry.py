@@ -727,3 +727,25 @@ def to_wkt_simple(g) -> Column:
         .when(g["kind"] == "MULTIPOLYGON", F.concat(F.lit("("), F.array_join(F.transform(parts, poly), ","), F.lit(")")))
     )
     return F.when(F.size(parts) == 0, F.concat(g["kind"], F.lit(" EMPTY"))).otherwise(F.concat(g["kind"], body))
+
+
+def within_distance(g, box, px, py, d: float) -> Column:
+    """``point_distance(g, px, py) <= d``, deciding most rows from the geometry's box alone.
+
+    If the box is farther than ``d`` the point is out; if even the box's farthest corner is within
+    ``d`` every point of the geometry is, so the point is in. Only points in the band between run
+    the exact per-edge test. The box tests are plain scalar expressions inside code generation.
+    """
+    g, box = _c(g), _c(box)
+    dx = F.greatest(box["xmin"] - px, F.lit(0.0), px - box["xmax"])
+    dy = F.greatest(box["ymin"] - py, F.lit(0.0), py - box["ymax"])
+    near = dx * dx + dy * dy
+    fx = F.greatest(px - box["xmin"], box["xmax"] - px)
+    fy = F.greatest(py - box["ymin"], box["ymax"] - py)
+    far = fx * fx + fy * fy
+    dd = d * d
+    return (
+        F.when(near > dd, F.lit(False))
+        .when(far <= dd, F.lit(True))
+        .otherwise(point_distance(g, px, py) <= d)
+    )
