@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from terralayer.functions import geometry as G
 from terralayer.functions.geometry import bind
+from terralayer.operators.buffer_area import buffer_area
 from terralayer.session import materialize
 from terralayer.sources.tables import load
 from terralayer.sources.wkt import export_wkt, ingest_column
@@ -306,3 +307,11 @@ def connector_buffer_area(spark: SparkSession, base_dir: str, distance: float =
     c = _connectors(spark, base_dir)
     length = F.hypot(F.col("c.bx") - F.col("c.ax"), F.col("c.by") - F.col("c.ay"))
     return c.select("id_a", "id_b", (2.0 * distance * length + cap).alias("area"))
+
+
+def arc_free_buffer_total(spark: SparkSession, base_dir: str, distance: float = 5.0) -> DataFrame:
+    """Sum over arc-free, non-EMPTY accepted shapes of their dissolved buffer areas (overlap between
+    different shapes counts twice); NULL when no shape qualifies."""
+    s = accepted_shapes(spark, base_dir).where(~G.has_arc("geom") & ~G.is_empty("geom"))
+    areas = buffer_area(s.select("id", "wkt"), "id", "wkt", distance)
+    return areas.agg(F.sum("buffer_area").alias("total_area"))
