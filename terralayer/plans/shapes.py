@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from terralayer.functions import geometry as G
 from terralayer.functions.geometry import bind
+from terralayer.operators.buffer_area import area_outside_buffer as buffer_area_outside
 from terralayer.operators.buffer_area import buffer_area
 from terralayer.session import materialize
 from terralayer.sources.tables import load
@@ -309,6 +310,15 @@ def connector_buffer_area(spark: SparkSession, base_dir: str, distance: float =
     return c.select("id_a", "id_b", (2.0 * distance * length + cap).alias("area"))
 
 
+def area_outside_buffer(spark: SparkSession, base_dir: str, distance: float = 0.5) -> DataFrame:
+    """Per pair, the planar area of shape a farther than ``distance`` from shape b: a minus the
+    round buffer of b (8 chords per quarter circle), integrated over scan lines; 0 for points and
+    lines and when nothing is left."""
+    pairs = shape_pairs(spark, base_dir)
+    out = buffer_area_outside(pairs, "id_a", "ga", "gb", distance, carry=("id_b",))
+    return out.select("id_a", "id_b", F.col("area").alias("area_difference"))
+
+
 def arc_free_buffer_total(spark: SparkSession, base_dir: str, distance: float = 5.0) -> DataFrame:
     """Sum over arc-free, non-EMPTY accepted shapes of their dissolved buffer areas (overlap between
     different shapes counts twice); NULL when no shape qualifies."""
