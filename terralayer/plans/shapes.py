@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terralayer.functions import geometry as G
-from terralayer.functions.geometry import bind
+from terralayer.functions.nearest import closest_segments
 from terralayer.operators.buffer_area import area_outside_buffer as buffer_area_outside
 from terralayer.operators.buffer_area import buffer_area
 from terralayer.session import materialize
@@ -210,39 +210,6 @@ def collect_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return p.select("id_a", "id_b", kind.alias("kind"), wkt.alias("geom_wkt"))
 
 
-def _closest(s, t):
-    """Closest points between two segments: struct(d, ax, ay, bx, by) from s to t."""
-
-    def proj(px, py, seg, from_seg_first):
-        dx = seg["bx"] - seg["ax"]
-        dy = seg["by"] - seg["ay"]
-        l2 = dx * dx + dy * dy
-        tt = F.when(l2 == 0, F.lit(0.0)).otherwise(
-            F.greatest(F.lit(0.0), F.least(F.lit(1.0), ((px - seg["ax"]) * dx + (py - seg["ay"]) * dy) / l2)))
-        qx = seg["ax"] + tt * dx
-        qy = seg["ay"] + tt * dy
-        d = F.hypot(px - qx, py - qy)
-        if from_seg_first:
-            return F.struct(d.alias("d"), qx.alias("ax"), qy.alias("ay"), px.alias("bx"), py.alias("by"))
-        return F.struct(d.alias("d"), px.alias("ax"), py.alias("ay"), qx.alias("bx"), qy.alias("by"))
-
-    def crossing(w):
-        # Proper or touching intersection: the shared point, found by the parameter along s.
-        den = w["den"]
-        u = ((t["ax"] - s["ax"]) * (t["by"] - t["ay"]) - (t["ay"] - s["ay"]) * (t["bx"] - t["ax"])) / den
-        x = s["ax"] + u * (s["bx"] - s["ax"])
-        y = s["ay"] + u * (s["by"] - s["ay"])
-        return F.struct(F.lit(0.0).alias("d"), x.alias("ax"), y.alias("ay"), x.alias("bx"), y.alias("by"))
-
-    cands = F.array(
-        proj(s["ax"], s["ay"], t, False), proj(s["bx"], s["by"], t, False),
-        proj(t["ax"], t["ay"], s, True), proj(t["bx"], t["by"], s, True),
-    )
-    den = (s["bx"] - s["ax"]) * (t["by"] - t["ay"]) - (s["by"] - s["ay"]) * (t["bx"] - t["ax"])
-    hit = G.segments_intersect(s, t) & (den != 0)
-    return F.when(hit, bind(crossing, den=den)).otherwise(F.array_min(cands))
-
-
 def _pieces(g):
     """Segments of a geometry, with points as zero-length segments."""
     pts = F.transform(
@@ -262,22 +229,16 @@ def _inside_point(inner, outer):
 
 
 def shortest_connector(ga, gb):
-    """struct(d, ax, ay, bx, by): a shortest segment from geometry a to geometry b."""
-
-    def best(w):
-        seg_best = F.array_min(
-            F.flatten(F.transform(w["pa"], lambda s: F.transform(w["pb"], lambda t: _closest(s, t))))
-        )
-        return bind(lambda v: finish(v, seg_best), a_in=_inside_point(ga, gb), b_in=_inside_point(gb, ga))
+    """struct(d, ax, ay, bx, by): a shortest segment from geometry a to geometry b; a vertex of one
+    shape inside a polygon of the other gives a zero-length connector there."""
 
     def at(q):
         return F.struct(F.lit(0.0).alias("d"), q["x"].alias("ax"), q["y"].alias("ay"),
                         q["x"].alias("bx"), q["y"].alias("by"))
 
-    def finish(v, seg_best):
-        return F.when(v["a_in"].isNotNull(), at(v["a_in"])).when(v["b_in"].isNotNull(), at(v["b_in"])).otherwise(seg_best)
-
-    return bind(best, pa=_pieces(ga), pb=_pieces(gb))
+    a_in, b_in = _inside_point(ga, gb), _inside_point(gb, ga)
+    seg_best = closest_segments(_pieces(ga), _pieces(gb))
+    return F.when(a_in.isNotNull(), at(a_in)).when(b_in.isNotNull(), at(b_in)).otherwise(seg_best)
 
 
 def pair_distance(spark: SparkSession, base_dir: str) -> DataFrame:
