@@ -17,3 +17,12 @@ def load(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def table_scan(spark: SparkSession, base_dir: str, name: str = "matches") -> DataFrame:
     """``SELECT * FROM name``."""
     return load(spark, base_dir, name)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over the cluster's default parallelism when its scan yields fewer
+    partitions than that (a small or unsplittable file), so CPU-heavy per-row work that follows is
+    not left to a few tasks. A scan that is already wide enough is returned as it is, with no
+    shuffle added."""
+    n = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
