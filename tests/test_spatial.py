@@ -39,6 +39,9 @@ def test_grid_join_equals_brute_force(spark, cell):
         (F.col("ax0") <= F.col("bx1")) & (F.col("bx0") <= F.col("ax1"))
         & (F.col("ay0") <= F.col("by1")) & (F.col("by0") <= F.col("ay1")))
     assert got == sorted((r.lid, r.rid) for r in brute.collect())
+    # The same join with the sides swapped: the other side carries the extra copy.
+    swapped = sorted((r.lid, r.rid) for r in grid_join(right, left, "rb", "lb", cell_size=cell).collect())
+    assert swapped == got
 
 
 @pytest.fixture(scope="module")
