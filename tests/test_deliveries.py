@@ -95,3 +95,18 @@ def test_assign_ids_matches_row_number(spark):
     got = assign_ids(df.repartition(13), [F.col("a"), F.col("b")], id_col="cid", table_name="test_ids")
     brute = df.withColumn("cid", F.row_number().over(Window.orderBy("a", "b")))
     assert sorted(map(tuple, got.select("a", "b", "cid").collect())) == sorted(map(tuple, brute.select("a", "b", "cid").collect()))
+
+
+def test_repeat_with_later_date_keeps_one_previous_delivery(spark):
+    # Made-up rows: line 2 of D2 is sent again with D3's date; D2 must still follow D1, not itself.
+    rows = [
+        ("D1", 7, dt.date(2024, 1, 1), 2, "a"),
+        ("D2", 7, dt.date(2024, 2, 1), 2, "a"),
+        ("D2", 7, dt.date(2024, 3, 1), 2, "a"),
+        ("D2", 7, dt.date(2024, 2, 1), 3, "b"),
+        ("D3", 7, dt.date(2024, 3, 1), 2, "c"),
+    ]
+    raw = spark.createDataFrame(rows, "delivery_id string, feed_id long, delivery_date date, line_no long, line string")
+    for order in (raw, raw.orderBy(F.col("delivery_date").desc())):
+        prev = dict(D.previous_deliveries(D.lines_of(order)).collect())
+        assert prev == {"D2": "D1", "D3": "D2"}
