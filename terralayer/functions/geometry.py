@@ -601,8 +601,10 @@ def _first_vertices(g: Column, kinds) -> Column:
 def intersects(a, b) -> Column:
     """True when two straight-edged geometries share at least one point, boundaries included."""
     a, b = _c(a), _c(b)
+    # Only segments whose box meets the other shape's box can cross it: filtering first turns the
+    # pairwise scan of a small shape against a large one into a scan of the few nearby edges.
     edge_hit = let(
-        F.struct(segments(a).alias("sa"), segments(b).alias("sb")),
+        F.struct(_segments_near(segments(a), bbox(b)).alias("sa"), _segments_near(segments(b), bbox(a)).alias("sb")),
         lambda w: F.exists(w["sa"], lambda s: F.exists(w["sb"], lambda t: segments_intersect(s, t))),
     )
     a_in_b = F.exists(_first_vertices(a, ("POINT", "LINESTRING", "POLYGON")),
@@ -614,7 +616,16 @@ def intersects(a, b) -> Column:
     pt_hit = F.exists(pts_a, lambda p: F.exists(pts_b, lambda q: (p["x"] == q["x"]) & (p["y"] == q["y"])))
     pt_on_line_a = let(segments(b), lambda sb: F.exists(pts_a, lambda p: F.exists(sb, lambda s: _on_segment(p["x"], p["y"], s))))
     pt_on_line_b = let(segments(a), lambda sa: F.exists(pts_b, lambda p: F.exists(sa, lambda s: _on_segment(p["x"], p["y"], s))))
-    return edge_hit | a_in_b | b_in_a | pt_hit | pt_on_line_a | pt_on_line_b
+    # Linear-time tests first; the edge scan runs only when they all fail.
+    return a_in_b | b_in_a | pt_hit | pt_on_line_a | pt_on_line_b | edge_hit
+
+
+def _segments_near(segs: Column, box: Column) -> Column:
+    """The segments whose bounding box overlaps ``box``."""
+    return F.filter(segs, lambda s: (F.least(s["ax"], s["bx"]) <= box["xmax"])
+                    & (F.greatest(s["ax"], s["bx"]) >= box["xmin"])
+                    & (F.least(s["ay"], s["by"]) <= box["ymax"])
+                    & (F.greatest(s["ay"], s["by"]) >= box["ymin"]))
 
 
 # ---------------------------------------------------------------------------------------------
