@@ -20,7 +20,7 @@ from terralayer.functions.nearest import closest_segments
 from terralayer.operators.buffer_area import area_outside_buffer as buffer_area_outside
 from terralayer.operators.buffer_area import buffer_area
 from terralayer.session import materialize
-from terralayer.sources.tables import load
+from terralayer.sources.tables import load, spread
 from terralayer.sources.wkt import export_wkt, ingest_column
 
 LINEAR_KINDS = ("LINESTRING", "MULTILINESTRING", "CIRCULARSTRING", "COMPOUNDCURVE")
@@ -29,7 +29,7 @@ MAX_NAME_CHARS = 255
 
 def parsed_shapes(spark: SparkSession, base_dir: str, table: str = "shapes") -> DataFrame:
     """Every shape row with its ingest struct ``p`` (status, kind, n_points, has_z, error, geom)."""
-    return load(spark, base_dir, table).withColumn("p", ingest_column("wkt", "srid"))
+    return spread(load(spark, base_dir, table)).withColumn("p", ingest_column("wkt", "srid"))
 
 
 def accepted_shapes(spark: SparkSession, base_dir: str, table: str = "shapes") -> DataFrame:
