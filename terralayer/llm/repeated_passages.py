@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terralayer.llm.tables import durable
+from terralayer.llm.tables import durable, stored
 from terralayer.llm.text_arrays import BYTE_BASE, Fingerprints, TextSlice, covered, seen_before, slices
 from terralayer.sources.tables import load
 
@@ -160,7 +160,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
             F.substring(raw, b["start"] + 1, b["windows"] + REPEAT_BYTES - 1).alias("bytes"),
         ))
     ).alias("b")).select("doc_id", "b.*")
-    edges = durable(cut)
+    edges = stored(cut, "repeat-edges")
     few = edges.where(F.col("n_blocks") <= BLOCKS_IN_TASK).drop("n_blocks")
     near = few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeated_in_task, _SPAN)
     single = edges.where(F.col("n_blocks") > BLOCKS_IN_TASK).drop("n_blocks").mapInArrow(

@@ -53,3 +53,10 @@ def running_totals(rows: DataFrame, order_by: list[Column], values: dict[str, st
 def stage_folder(spark: SparkSession, job: str) -> str:
     """A folder for one run's tables, in the shared checkpoint folder."""
     return f"{checkpoint_folder(spark)}/{job}-{uuid.uuid4().hex}"
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Like `durable`, as a compressed Parquet table: for rows that carry text."""
+    path = stage_folder(rows.sparkSession, name)
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.parquet(path)
