@@ -166,25 +166,30 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     met = members.select("doc_id").distinct()
     runs = durable(known.join(met, "doc_id", "left_semi").mapInArrow(_runs, "doc_id long, runs array<int>"))
 
-    links, tried = None, None
+    links, classes = None, None
     open_members = members.withColumn("class_id", F.col("doc_id"))
     while True:
         best = F.max(F.struct("weight", (-F.col("doc_id")).alias("id"), "class_id"))
-        hubs = open_members.groupBy("bucket").agg(best.alias("best"), F.min("class_id").alias("a"), F.max("class_id").alias("b"))
-        hubs = hubs.where("a < b").selectExpr("bucket", "-best.id as hub", "best.class_id as hub_class")
-        pairs = open_members.join(hubs, "bucket").where("class_id != hub_class").select("doc_id", "hub").distinct()
+        hubs = durable(
+            open_members.groupBy("bucket")
+            .agg(best.alias("best"), F.min("class_id").alias("least"), F.max("class_id").alias("most"))
+            .where("least < most")
+            .selectExpr("bucket", "-best.id as hub", "best.class_id as hub_class")
+        )
+        # A bucket whose members are all in one class is done; a hub has met everyone in its bucket.
+        open_members = durable(open_members.join(hubs, "bucket").where("doc_id != hub"))
+        pairs = open_members.where("class_id != hub_class").select("doc_id", "hub").distinct()
         found = durable(_links(pairs, runs, similarity))
         if found.isEmpty():
             break
         links = found if links is None else links.union(found)
         classes = smallest_in_component(links.selectExpr("doc_id as a", "hub as b"))
-        tried = hubs.select("bucket", F.col("hub").alias("doc_id")) if tried is None else tried.union(
-            hubs.select("bucket", F.col("hub").alias("doc_id")))
-        open_members = durable(
-            members.join(tried, ["bucket", "doc_id"], "left_anti")
+        open_members = (
+            open_members.select("bucket", "doc_id", "weight")
             .join(classes, "doc_id", "left")
             .withColumn("class_id", F.coalesce("class_id", "doc_id"))
         )
+        runs = durable(runs.join(open_members.select("doc_id").distinct(), "doc_id", "left_semi"))
     of_text = texts.select(*same_text, F.col("first_id").alias("class_id"))
     if links is not None:
         of_text = (

@@ -117,6 +117,14 @@ class Spellings:
             total[place] += weight * table[triple]
         return np.add.reduceat(total, self.start) / self.norm()
 
+    def summed(self, factors: np.ndarray) -> np.ndarray:
+        """Table of triple weights of all spellings, each normed and multiplied by its factor."""
+        table = np.zeros(_LETTERS**3, np.float32)
+        owner = np.repeat(factors / self.norm(), self.length)
+        for place, triple, weight in self.triples():
+            np.add.at(table, triple, (weight * owner[place]).astype(np.float32))
+        return table
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -164,17 +172,16 @@ def _kernel_machine(examples: Spellings, toxic: np.ndarray) -> tuple[np.ndarray,
         _, first, often = np.unique(prints[mine], return_index=True, return_counts=True)
         picks.append(mine[first[np.argsort(-often, kind="stable")[: LANDMARKS // 2]]])
     landmarks = examples.take(np.concatenate(picks))
-    norm = landmarks.norm()
-    tables = np.zeros((len(norm), _LETTERS**3), np.float32)
-    owner = np.repeat(np.arange(len(norm)), landmarks.length)
-    for place, triple, weight in landmarks.triples():
-        np.add.at(tables, (owner[place], triple), weight / norm[owner[place]])
-    against = np.stack([examples.weigh(table) for table in tables], axis=1)
-    values, vectors = np.linalg.eigh(np.stack([landmarks.weigh(table) for table in tables], axis=1))
+    count = len(landmarks.start)
+    against, among = np.empty((len(examples.start), count)), np.empty((count, count))
+    for i in range(count):
+        table = landmarks.take(np.array([i])).summed(np.ones(1))
+        against[:, i], among[:, i] = examples.weigh(table), landmarks.weigh(table)
+    values, vectors = np.linalg.eigh(among)
     useful = values > 1e-3 * values.max()
     to_features = vectors[:, useful] / np.sqrt(values[useful])
     weights, bias = _machine(against @ to_features, toxic)
-    return (to_features @ weights) @ tables, bias
+    return landmarks.summed(to_features @ weights), bias
 
 
 def _worst_few(spellings: Spellings, scores: np.ndarray, count: int) -> np.ndarray:
