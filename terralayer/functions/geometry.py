@@ -643,6 +643,12 @@ def _canonical_ring(ring: Column, want_ccw: bool, tol: float) -> Column:
             lambda p, i: (i == 0) | (p["x"] != F.get(opened, i - 1)["x"]) | (p["y"] != F.get(opened, i - 1)["y"]),
         )
 
+    def drop_closing(dedup):
+        # A ring may write its closing vertex more than once.
+        last = F.get(dedup, F.size(dedup) - 1)
+        closed = (F.size(dedup) > 1) & (last["x"] == F.get(dedup, 0)["x"]) & (last["y"] == F.get(dedup, 0)["y"])
+        return F.when(closed, F.slice(dedup, 1, F.size(dedup) - 1)).otherwise(dedup)
+
     def drop_collinear(dedup):
         n = F.size(dedup)
 
@@ -672,7 +678,7 @@ def _canonical_ring(ring: Column, want_ccw: bool, tol: float) -> Column:
         ).otherwise(o)
 
     opened = let(xy, lambda v: F.slice(v, 1, F.greatest(F.size(v) - 1, F.lit(0))))
-    return let(let(let(let(opened, drop_repeats), drop_collinear), orient), rotate)
+    return let(let(let(let(let(opened, drop_repeats), drop_closing), drop_collinear), orient), rotate)
 
 
 def canonical_polygonal(g, tol: float = 1e-9) -> Column:

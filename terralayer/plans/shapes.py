@@ -191,12 +191,15 @@ _MULTI_OF = {"POINT": "MULTIPOINT", "LINESTRING": "MULTILINESTRING", "POLYGON":
 
 def collect_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both shapes of each pair in one geometry, not dissolved: the MULTI kind when both are the
-    same single kind, else a GEOMETRYCOLLECTION holding a then b."""
+    same single kind, else a GEOMETRYCOLLECTION holding a then b.
+
+    The Z tag is written when both members have heights. If only one does, the text has no tag and each
+    member keeps the coordinates it came with."""
     p = shape_pairs(spark, base_dir, allow_arcs=True)
     p = p.withColumn("wa", export_wkt("ga")).withColumn("wb", export_wkt("gb"))
     ka, kb = F.col("ga.kind"), F.col("gb.kind")
     same = (ka == kb) & ka.isin(*_MULTI_OF)
-    z = F.col("ga.has_z") | F.col("gb.has_z")
+    z = F.col("ga.has_z") & F.col("gb.has_z")
     multi = F.coalesce(*[F.when(ka == k, F.lit(m)) for k, m in _MULTI_OF.items()])
 
     def body(w):

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLE_ROOT_CONF = "spark.terralayer.table.root"
 
@@ -28,22 +31,33 @@ def table_path(spark: SparkSession, name: str) -> str:
     return f"{table_root(spark)}/{name}"
 
 
-def materialize(df: DataFrame, name: str, mode: str = "overwrite", partition_by=None) -> DataFrame:
-    """Store ``df`` as a Parquet table called ``name`` and return the stored table.
+def materialize(df: DataFrame, name: str, partition_by=None) -> DataFrame:
+    """Store ``df`` as a new version of the table called ``name`` and return the stored rows.
 
-    ``mode`` follows ``DataFrameWriter``: 'overwrite' rebuilds the table (never stale rows),
-    'ignore' keeps an existing one, 'errorifexists' refuses to replace it. Reading the written
-    table back cuts the lineage, so later stages restart from durable files, not recomputation.
+    Every call writes a folder of its own, so results returned earlier stay readable and jobs that
+    run at once do not overwrite each other. ``read_table`` gives the last version. Reading the
+    written rows back cuts the lineage: later stages restart from durable files.
     """
     spark = df.sparkSession
-    path = table_path(spark, name)
-    writer = df.write.mode(mode)
+    path = f"{table_path(spark, name)}/{uuid.uuid4().hex}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    version = spark.createDataFrame([(path,)], "path string").coalesce(1)
+    version.write.mode("append").parquet(f"{table_path(spark, name)}/versions")
     return spark.read.parquet(path)
 
 
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """The last stored version of the table called ``name``."""
+    versions = spark.read.parquet(f"{table_path(spark, name)}/versions")
+    last = versions.select("path", "_metadata.file_modification_time").orderBy(
+        F.desc("file_modification_time"), "path"
+    ).first()
+    return spark.read.parquet(last["path"])
+
+
 def build_session(master: str = "local[*]", app_name: str = "terralayer") -> SparkSession:
     """A session for command-line runs: adaptive execution on, no web UI."""
     spark = (
