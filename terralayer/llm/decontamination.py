@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terralayer.llm.tables import durable
+from terralayer.llm.tables import durable, packed, unpacked
 from terralayer.sources.tables import load
 
 WINDOW_WORDS = 13
@@ -106,7 +106,7 @@ def remove_hit_spans(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         lambda gap, i: F.concat(gap, F.when(F.array_contains("hit_at", i + 1), F.lit("")).otherwise(F.coalesce(F.get(words, i), F.lit("")))),
     )
     cleaned = F.when(F.size("hit_at") > 0, F.array_join(parts, "")).otherwise(F.col("text"))
-    return benchmark_hits(documents, benchmark).withColumn("text", cleaned).select(documents.columns)
+    return unpacked(benchmark_hits(packed(documents), benchmark).withColumn("text", cleaned), documents.columns)
 
 
 def document_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -127,5 +127,5 @@ def document_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
     """The documents that are not contaminated, columns unchanged."""
-    found = benchmark_hits(documents, load(spark, base_dir, "benchmark"))
-    return found.where(~is_contaminated()).select(documents.columns)
+    found = benchmark_hits(packed(documents), load(spark, base_dir, "benchmark"))
+    return unpacked(found.where(~is_contaminated()), documents.columns)

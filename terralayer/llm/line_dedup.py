@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from terralayer.llm.tables import durable
+from terralayer.llm.tables import durable, packed, unpacked
 from terralayer.llm.text_arrays import BYTE_BASE, WORD_BASE, Fingerprints, slices
 from terralayer.sources.tables import load
 
@@ -148,4 +148,4 @@ def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> Data
 
 def keep_first_lines(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
     """The documents without repeated lines, columns as they came."""
-    return drop_repeated_lines(documents).select(documents.columns)
+    return unpacked(drop_repeated_lines(packed(documents)), documents.columns)

@@ -100,10 +100,10 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def draw_mix(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
-    """The documents the mix takes words from, with `size`, `target` and `taken` beside their columns.
+    """The documents the mix takes words from, with `mix_size`, `mix_target` and `mix_taken` beside their columns.
 
-    Repeated ids are added up."""
+    Repeated ids are added up. Columns that already have these names are replaced."""
     taken = mix_sources(documents).where("taken > 0").groupBy("doc_id").agg(
         F.sum("size").alias("mix_size"), F.max("target").alias("mix_target"), F.sum("taken").alias("mix_taken")
     )
-    return documents.join(taken, "doc_id")
+    return documents.drop("mix_size", "mix_target", "mix_taken").join(taken, "doc_id")

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terralayer.llm.tables import durable
+from terralayer.llm.tables import durable, packed, unpacked
 from terralayer.sources.tables import load
 
 #: Share of an entity's information that a word may give away.
@@ -172,8 +172,8 @@ def sanitise(documents: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
             F.struct((-span["minus_end"]).alias("at"), F.concat(so_far["done"], kept, sign).alias("done")))
 
     clean = F.aggregate(by_place, begin, step, lambda end: F.concat(end["done"], F.substring(F.col("text"), end["at"] + 1, F.length("text"))))
-    joined = documents.join(spans, F.xxhash64("doc_id", F.coalesce("text", F.lit(""))) == F.col("_row"), "left")
-    return joined.withColumn("text", F.when(F.size("spans") > 0, clean).otherwise(F.col("text"))).select(documents.columns)
+    joined = packed(documents).join(spans, F.xxhash64("doc_id", F.coalesce("text", F.lit(""))) == F.col("_row"), "left")
+    return unpacked(joined.withColumn("text", F.when(F.size("spans") > 0, clean).otherwise(F.col("text"))), documents.columns)
 
 
 def written(spans: Column) -> Column:

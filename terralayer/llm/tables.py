@@ -60,3 +60,14 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     path = stage_folder(rows.sparkSession, name)
     rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.parquet(path)
+
+
+def packed(documents: DataFrame) -> DataFrame:
+    """`documents` as (doc_id, text, _rest), so that no other column can clash with a name a job adds."""
+    rest = [F.col(f"`{c}`").alias(c) for c in documents.columns if c not in ("doc_id", "text")]
+    return documents.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *rest).alias("_rest"))
+
+
+def unpacked(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Undo `packed`: these columns in their order."""
+    return rows.select(*[F.col(c) if c in ("doc_id", "text") else F.col("_rest")[c].alias(c) for c in columns])

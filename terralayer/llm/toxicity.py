@@ -36,7 +36,7 @@ LONGEST_SPAN = 6
 LANDMARKS = 160
 ROUNDS = 3
 #: Toxic documents that must share a telling quadruple before spellings with it become examples.
-LEAST_DOCUMENTS = 4
+LEAST_DOCUMENTS = 2
 EXAMPLES_PER_DOCUMENT = 4
 
 _LETTERS = 64
@@ -204,8 +204,10 @@ def _first_scores(parts: list[Spellings], toxic: np.ndarray) -> list[np.ndarray]
         for side in (0, 1):
             mine = toxic[pairs // _QUADRUPLES] == side
             seen[side] += np.bincount(pairs[mine] % _QUADRUPLES, minlength=_QUADRUPLES)
-    clean_share, toxic_share = seen[0] / max((~toxic).sum(), 1), seen[1] / max(toxic.sum(), 1)
-    contrast = toxic_share - 3 * clean_share
+    n_clean, n_toxic = max((~toxic).sum(), 1), max(toxic.sum(), 1)
+    clean_share, toxic_share = seen[0] / n_clean, seen[1] / n_toxic
+    # Less what chance alone brings about.
+    contrast = toxic_share - 3 * clean_share - 4 * np.sqrt((clean_share + 1 / n_clean) / n_toxic)
     scores = []
     for part, (owner, quadruple) in zip(parts, found, strict=True):
         score = np.full(len(part.start), -1.0)
@@ -235,12 +237,12 @@ def without_copies(texts: list[str]) -> np.ndarray:
 
 
 def train(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
-    """Fit the machine on three quarters of the documents and its scale to probabilities on the rest.
+    """Fit the machine on three quarters of each class and its scale to probabilities on the rest.
     With one class only, every score is the share of toxic documents."""
     kept = without_copies(texts)
     texts, toxic = [texts[i] for i in kept], toxic[kept]
     share = float(np.clip(toxic.mean() if len(toxic) else 0.0, 0.01, 0.99))
-    fitted = np.arange(len(texts)) % 4 != 3
+    fitted = np.where(toxic, np.cumsum(toxic), np.cumsum(~toxic)) % 4 != 0
     if len(np.unique(toxic[fitted])) < 2:
         return ToxicityModel(np.zeros(_LETTERS**3, np.float32), 0.0, 0.0, float(np.log(share / (1 - share))))
     text_slices = list(slices(pa.array(texts, pa.string())))
