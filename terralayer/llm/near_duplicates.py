@@ -5,8 +5,10 @@ keeps, for each of several hash functions, the few labelled runs with the least
 two texts share an entry only when they agree in content and in order. Documents with an entry in common
 meet in a bucket, where everyone is compared with the bucket's hub, the member whose entries are the most
 common; a group of thousands of copies costs thousands of comparisons, not millions. A comparison aligns
-the two runs of labels within the band that an alignment of the wanted similarity can reach. Rounds with
-new hubs go on while they find links. Equal texts are folded into one row first.
+the two runs of labels within the band that an alignment of the wanted similarity can reach. What is left
+open then meets in narrower buckets, of texts that agree in two entries; texts far below the wanted
+similarity rarely do. There, rounds with new hubs go on while they find links. Equal texts are folded into
+one row first.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -145,6 +147,53 @@ def _links(pairs: DataFrame, runs: DataFrame, similarity: float) -> DataFrame:
     return with_runs.where(_similarity("runs", "hub_runs") >= similarity).select("doc_id", "hub")
 
 
+def _members(entries: DataFrame) -> DataFrame:
+    """(bucket, doc_id, weight) of the buckets that several documents share. The weight of a document says
+    how common its entries are."""
+    entries = entries.distinct()
+    shared = entries.join(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket")
+    weight = shared.groupBy("doc_id").agg(F.sum("size").alias("weight"))
+    return shared.select("bucket", "doc_id").join(weight, "doc_id").select("bucket", "doc_id", "weight")
+
+
+def _entry_pairs() -> Column:
+    """Buckets for texts that agree in two entries, one or two places apart in the sketch."""
+    entry = F.sequence(F.lit(0), F.lit(SKETCH_ENTRIES - 1))
+    return F.flatten(F.array(*[
+        F.transform(entry, lambda i, apart=apart: F.xxhash64(
+            i, F.lit(apart), F.get("sketch", i), F.get("sketch", (i + apart) % SKETCH_ENTRIES)
+        ))
+        for apart in (1, 2)
+    ]))
+
+
+def _with_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
+    return (
+        members.select("bucket", "doc_id", "weight")
+        .join(classes, "doc_id", "left")
+        .withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    )
+
+
+def _open_buckets(members: DataFrame) -> DataFrame:
+    """The buckets whose members are not all in one class, with their hub and its class."""
+    best = F.max(F.struct("weight", (-F.col("doc_id")).alias("id"), "class_id"))
+    return (
+        members.groupBy("bucket")
+        .agg(best.alias("best"), F.min("class_id").alias("least"), F.max("class_id").alias("most"))
+        .where("least < most")
+        .selectExpr("bucket", "-best.id as hub", "best.class_id as hub_class")
+    )
+
+
+def _meet_hubs(members: DataFrame, runs: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """One round: the members of open buckets without the hubs, which have now met everyone in their bucket,
+    and the links (doc_id, hub) found."""
+    rest = durable(members.join(_open_buckets(members), "bucket").where("doc_id != hub"))
+    pairs = rest.where("class_id != hub_class").select("doc_id", "hub").distinct()
+    return rest, durable(_links(pairs, runs, similarity))
+
+
 def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, class_id) per document: the least id among all documents it is linked to, directly or
     through others.
@@ -158,44 +207,27 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     texts = durable(
         sketches.groupBy(*same_text).agg(F.min("doc_id").alias("first_id"), F.min("sketch").alias("sketch"))
     )
-    entries = texts.select(F.col("first_id").alias("doc_id"), F.explode("sketch").alias("bucket")).distinct()
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = entries.join(sizes, "bucket")
-    weight = shared.groupBy("doc_id").agg(F.sum("size").alias("weight"))
-    members = durable(shared.select("bucket", "doc_id").join(weight, "doc_id"))
+    sketched = texts.select(F.col("first_id").alias("doc_id"), "sketch")
+    members = durable(_members(sketched.select("doc_id", F.explode("sketch").alias("bucket"))))
     met = members.select("doc_id").distinct()
     runs = durable(known.join(met, "doc_id", "left_semi").mapInArrow(_runs, "doc_id long, runs array<int>"))
-
-    links, classes = None, None
-    open_members = members.withColumn("class_id", F.col("doc_id"))
+    _, links = _meet_hubs(members.withColumn("class_id", F.col("doc_id")), runs, similarity)
+    classes = smallest_in_component(links.selectExpr("doc_id as a", "hub as b"))
+
+    classed = _with_classes(members, classes)
+    unsettled = durable(classed.join(_open_buckets(classed), "bucket", "left_semi").select("doc_id").distinct())
+    runs = durable(runs.join(unsettled, "doc_id", "left_semi"))
+    narrow = sketched.join(unsettled, "doc_id", "left_semi").select("doc_id", F.explode(_entry_pairs()).alias("bucket"))
+    members = durable(_members(narrow))
     while True:
-        best = F.max(F.struct("weight", (-F.col("doc_id")).alias("id"), "class_id"))
-        hubs = durable(
-            open_members.groupBy("bucket")
-            .agg(best.alias("best"), F.min("class_id").alias("least"), F.max("class_id").alias("most"))
-            .where("least < most")
-            .selectExpr("bucket", "-best.id as hub", "best.class_id as hub_class")
-        )
-        # A bucket whose members are all in one class is done; a hub has met everyone in its bucket.
-        open_members = durable(open_members.join(hubs, "bucket").where("doc_id != hub"))
-        pairs = open_members.where("class_id != hub_class").select("doc_id", "hub").distinct()
-        found = durable(_links(pairs, runs, similarity))
+        members, found = _meet_hubs(_with_classes(members, classes), runs, similarity)
         if found.isEmpty():
             break
-        links = found if links is None else links.union(found)
+        links = links.union(found)
         classes = smallest_in_component(links.selectExpr("doc_id as a", "hub as b"))
-        open_members = (
-            open_members.select("bucket", "doc_id", "weight")
-            .join(classes, "doc_id", "left")
-            .withColumn("class_id", F.coalesce("class_id", "doc_id"))
-        )
-        runs = durable(runs.join(open_members.select("doc_id").distinct(), "doc_id", "left_semi"))
-    of_text = texts.select(*same_text, F.col("first_id").alias("class_id"))
-    if links is not None:
-        of_text = (
-            texts.join(classes.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
-            .select(*same_text, F.coalesce("class_id", "first_id").alias("class_id"))
-        )
+    of_text = texts.join(classes.withColumnRenamed("doc_id", "first_id"), "first_id", "left").select(
+        *same_text, F.coalesce("class_id", "first_id").alias("class_id")
+    )
     classed = sketches.select("doc_id", *same_text).join(durable(of_text), same_text).groupBy("doc_id").agg(
         F.min("class_id").alias("class_id")
     )
