@@ -142,15 +142,14 @@ def _similarity(left: pd.Series, right: pd.Series) -> pd.Series:
 
 
 def _links(pairs: DataFrame, runs: DataFrame, similarity: float) -> DataFrame:
-    """The `pairs` (doc_id, hub) whose texts are similar enough."""
+    """The `pairs` of doc_id and hub whose texts are similar enough."""
     with_runs = pairs.join(runs, "doc_id").join(runs.selectExpr("doc_id as hub", "runs as hub_runs"), "hub")
-    return with_runs.where(_similarity("runs", "hub_runs") >= similarity).select("doc_id", "hub")
+    return with_runs.where(_similarity("runs", "hub_runs") >= similarity).select(pairs.columns)
 
 
 def _members(entries: DataFrame) -> DataFrame:
     """(bucket, doc_id, weight) of the buckets that several documents share. The weight of a document says
     how common its entries are."""
-    entries = entries.distinct()
     shared = entries.join(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket")
     weight = shared.groupBy("doc_id").agg(F.sum("size").alias("weight"))
     return shared.select("bucket", "doc_id").join(weight, "doc_id").select("bucket", "doc_id", "weight")
@@ -188,9 +187,9 @@ def _open_buckets(members: DataFrame) -> DataFrame:
 
 def _meet_hubs(members: DataFrame, runs: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
     """One round: the members of open buckets without the hubs, which have now met everyone in their bucket,
-    and the links (doc_id, hub) found."""
+    and the links (doc_id, class_id, hub, hub_class) found."""
     rest = durable(members.join(_open_buckets(members), "bucket").where("doc_id != hub"))
-    pairs = rest.where("class_id != hub_class").select("doc_id", "hub").distinct()
+    pairs = rest.where("class_id != hub_class").select("doc_id", "class_id", "hub", "hub_class").distinct()
     return rest, durable(_links(pairs, runs, similarity))
 
 
@@ -218,13 +217,22 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     unsettled = durable(classed.join(_open_buckets(classed), "bucket", "left_semi").select("doc_id").distinct())
     runs = durable(runs.join(unsettled, "doc_id", "left_semi"))
     narrow = sketched.join(unsettled, "doc_id", "left_semi").select("doc_id", F.explode(_entry_pairs()).alias("bucket"))
-    members = durable(_members(narrow))
+    members, more = _with_classes(_members(narrow), classes), None
     while True:
-        members, found = _meet_hubs(_with_classes(members, classes), runs, similarity)
+        members, found = _meet_hubs(members, runs, similarity)
         if found.isEmpty():
             break
-        links = links.union(found)
-        classes = smallest_in_component(links.selectExpr("doc_id as a", "hub as b"))
+        more = found if more is None else more.union(found)
+        # Linked classes take the least label next to them. Longer chains may keep several labels for now,
+        # which costs comparisons and loses none.
+        joined = found.groupBy(F.greatest("class_id", "hub_class").alias("class_id")).agg(
+            F.min(F.least("class_id", "hub_class")).alias("into")
+        )
+        members = members.join(joined, "class_id", "left").select(
+            "bucket", "doc_id", "weight", F.coalesce("into", "class_id").alias("class_id")
+        )
+    if more is not None:
+        classes = smallest_in_component(links.union(more).selectExpr("doc_id as a", "hub as b"))
     of_text = texts.join(classes.withColumnRenamed("doc_id", "first_id"), "first_id", "left").select(
         *same_text, F.coalesce("class_id", "first_id").alias("class_id")
     )
