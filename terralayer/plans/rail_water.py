@@ -110,7 +110,9 @@ def rail_water_bridges(spark: SparkSession, base_dir: str) -> DataFrame:
         return F.struct(h["x1"].alias("ax"), h["y1"].alias("ay"), h["x2"].alias("bx"), h["y2"].alias("by"))
 
     def isolated(p, segs):
-        return ~F.exists(segs, lambda h: G.point_segment_distance(p["x"], p["y"], seg_of(h)) == 0)
+        # Computed ends of an overlap lie beside it by rounding errors, which grow with the coordinates.
+        rounding = 1e-12 * (1 + F.abs(p["x"]) + F.abs(p["y"]))
+        return ~F.exists(segs, lambda h: G.point_segment_distance(p["x"], p["y"], seg_of(h)) <= rounding)
 
     def build(w):
         pts, segs = w["pts"], w["segs"]

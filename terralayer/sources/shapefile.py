@@ -75,7 +75,7 @@ def _inside(pt, ring) -> bool:
 
 def polygons_from_rings(rings: list) -> list:
     """Group Shapefile rings into polygons: clockwise rings are shells, the others holes of the
-    shell that contains them (else of the preceding shell)."""
+    smallest shell that contains them (else of the last shell)."""
     polys = []
     holes = []
     for r in rings:
@@ -84,7 +84,8 @@ def polygons_from_rings(rings: list) -> list:
         else:
             holes.append(r)
     for h in holes:
-        target = next((p for p in polys if _inside(h[0], p[0])), polys[-1] if polys else None)
+        around = [p for p in polys if _inside(h[0], p[0])]
+        target = min(around, key=lambda p: -_signed_area2(p[0]), default=polys[-1] if polys else None)
         if target is None:
             polys.append([h])
         else:
