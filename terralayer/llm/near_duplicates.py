@@ -5,10 +5,10 @@ keeps, for each of several hash functions, the few labelled runs with the least
 two texts share an entry only when they agree in content and in order. Documents with an entry in common
 meet in a bucket, where everyone is compared with the bucket's hub, the member whose entries are the most
 common; a group of thousands of copies costs thousands of comparisons, not millions. A comparison aligns
-the two runs of labels within the band that an alignment of the wanted similarity can reach. What is left
-open then meets in narrower buckets, of texts that agree in two entries; texts far below the wanted
-similarity rarely do. There, rounds with new hubs go on while they find links. Equal texts are folded into
-one row first.
+the two runs of labels within the band that an alignment of the wanted similarity can reach. Where a bucket
+then still holds several classes, all its members of different classes are compared, in blocks of bounded
+size: runs in common are counted for whole blocks at once, and only pairs with enough of them are aligned.
+So whether two texts are linked depends on these two alone. Equal texts are folded into one row first.
 """
 
 from __future__ import annotations
@@ -34,6 +34,11 @@ SIMILARITY = 0.8
 #: probability (1 - 0.8 ** 3) ** 20, under one in a million.
 SKETCH_ENTRIES = 20
 ENTRY_RUNS = 3
+#: Runs in a block of texts that are compared at once, and the runs that a text counts for besides its own.
+BLOCK_RUNS = 1 << 19
+TEXT_RUNS = 1 << 8
+#: Different runs whose texts are marked in one matrix.
+MARKED_RUNS = 1 << 12
 
 
 def labelled_runs(text: TextSlice) -> tuple[np.ndarray, np.ndarray]:
@@ -155,17 +160,6 @@ def _members(entries: DataFrame) -> DataFrame:
     return shared.select("bucket", "doc_id").join(weight, "doc_id").select("bucket", "doc_id", "weight")
 
 
-def _entry_pairs() -> Column:
-    """Buckets for texts that agree in two entries, one or two places apart in the sketch."""
-    entry = F.sequence(F.lit(0), F.lit(SKETCH_ENTRIES - 1))
-    return F.flatten(F.array(*[
-        F.transform(entry, lambda i, apart=apart: F.xxhash64(
-            i, F.lit(apart), F.get("sketch", i), F.get("sketch", (i + apart) % SKETCH_ENTRIES)
-        ))
-        for apart in (1, 2)
-    ]))
-
-
 def _with_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
     return (
         members.select("bucket", "doc_id", "weight")
@@ -186,14 +180,98 @@ def _open_buckets(members: DataFrame) -> DataFrame:
 
 
 def _meet_hubs(members: DataFrame, runs: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
-    """One round: the members of open buckets without the hubs, which have now met everyone in their bucket,
-    and the links (doc_id, class_id, hub, hub_class) found."""
+    """The members of open buckets without the hubs, which have now met everyone in their bucket, and the
+    links (doc_id, hub) found."""
     rest = durable(members.join(_open_buckets(members), "bucket").where("doc_id != hub"))
-    pairs = rest.where("class_id != hub_class").select("doc_id", "class_id", "hub", "hub_class").distinct()
-    return rest, durable(_links(pairs, runs, similarity))
+    return rest, durable(_links(rest.select("doc_id", "hub").distinct(), runs, similarity))
+
+
+def _in_blocks(members: DataFrame, sizes: DataFrame, block_runs: int) -> DataFrame:
+    """(bucket, low, high, block, doc_id, class_id): the members of open buckets, dealt into blocks, once for
+    every pair of blocks (low, high) to compare. The class of the hub, often most of a bucket, has blocks of
+    its own, which need not meet each other."""
+    apart = F.col("class_id") != F.col("hub_class")
+    cost = F.col("n_runs") + TEXT_RUNS
+    blocks = lambda side: F.ceil(F.sum(F.when(side, cost)) / block_runs)
+    sized = members.join(_open_buckets(members), "bucket").join(sizes, "doc_id")
+    counts = sized.groupBy("bucket").agg(blocks(apart).alias("n_apart"), blocks(~apart).alias("n_with_hub"))
+    place = F.xxhash64("doc_id")
+    block = F.when(apart, F.pmod(place, "n_apart")).otherwise(F.col("n_apart") + F.pmod(place, "n_with_hub"))
+    last = F.col("n_apart") - 1 + F.when(apart, F.col("n_with_hub")).otherwise(0)
+    return (
+        sized.join(counts, "bucket")
+        .select("bucket", "doc_id", "class_id", block.alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other"))
+        .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc_id", "class_id")
+    )
 
 
-def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def _shared_runs(runs: list[np.ndarray]) -> np.ndarray:
+    """How many different runs each two texts have in common."""
+    of = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
+    _, run, count = np.unique(np.concatenate(runs), return_inverse=True, return_counts=True)
+    column = np.cumsum(count > 1) - 1
+    common = count[run] > 1
+    of, run = of[common], column[run[common]]
+    order = np.argsort(run, kind="stable")
+    of, run = of[order], run[order]
+    shared = np.zeros((len(runs), len(runs)), np.float32)
+    for first in range(0, int(run[-1]) + 1 if len(run) else 0, MARKED_RUNS):
+        here = slice(*np.searchsorted(run, (first, first + MARKED_RUNS)))
+        marks = np.zeros((len(runs), int(run[here][-1]) - first + 1), np.float32)
+        marks[of[here], run[here] - first] = 1
+        shared += marks @ marks.T
+    return shared
+
+
+def links_between_classes(
+    ids: np.ndarray, classes: np.ndarray, blocks: np.ndarray, runs: list[np.ndarray], similarity: float
+) -> list[tuple[int, int]]:
+    """Links that join all classes with a similar pair between them. Of two blocks, only pairs across are
+    looked at."""
+    shared = _shared_runs(runs).astype(float)
+    length = np.array([len(r) for r in runs])
+    # An alignment has no more runs than the texts have in common.
+    most = shared / (length[:, None] + length - shared)
+    wanted = np.triu((most >= similarity) & (classes[:, None] != classes), 1)
+    if blocks.min() < blocks.max():
+        wanted &= blocks[:, None] != blocks
+    left, right = np.nonzero(wanted)
+    into = {c: c for c in classes.tolist()}
+
+    def joined(label: int) -> int:
+        while into[label] != label:
+            into[label] = label = into[into[label]]
+        return label
+
+    found = []
+    for at in np.argsort(-most[left, right], kind="stable"):
+        a, b = left[at], right[at]
+        one, other = joined(int(classes[a])), joined(int(classes[b]))
+        if one != other and aligned_similarity(runs[a], runs[b], similarity) >= similarity:
+            into[one] = other
+            found.append((int(ids[a]), int(ids[b])))
+    return found
+
+
+def _meet_all(members: DataFrame, runs: DataFrame, similarity: float, block_runs: int) -> DataFrame:
+    """Links (doc_id, hub) that join all classes with a similar pair in a bucket of `members`."""
+
+    def compare(block: pa.Table) -> pa.Table:
+        ids, classes, blocks = (block.column(c).to_numpy() for c in ("doc_id", "class_id", "block"))
+        of_text = block.column("runs").to_pandas().tolist()
+        found = links_between_classes(ids, classes, blocks, of_text, similarity)
+        return pa.table({
+            "doc_id": pa.array([a for a, _ in found], pa.int64()), "hub": pa.array([b for _, b in found], pa.int64()),
+        })
+
+    sizes = runs.select("doc_id", F.size("runs").alias("n_runs"))
+    dealt = _in_blocks(members, sizes, block_runs).join(runs, "doc_id")
+    return dealt.groupBy("bucket", "low", "high").applyInArrow(compare, "doc_id long, hub long")
+
+
+def near_duplicate_classes(
+    documents: DataFrame, similarity: float = SIMILARITY, block_runs: int = BLOCK_RUNS
+) -> DataFrame:
     """(doc_id, class_id) per document: the least id among all documents it is linked to, directly or
     through others.
 
@@ -210,29 +288,11 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     members = durable(_members(sketched.select("doc_id", F.explode("sketch").alias("bucket"))))
     met = members.select("doc_id").distinct()
     runs = durable(known.join(met, "doc_id", "left_semi").mapInArrow(_runs, "doc_id long, runs array<int>"))
-    _, links = _meet_hubs(members.withColumn("class_id", F.col("doc_id")), runs, similarity)
-    classes = smallest_in_component(links.selectExpr("doc_id as a", "hub as b"))
-
-    classed = _with_classes(members, classes)
-    unsettled = durable(classed.join(_open_buckets(classed), "bucket", "left_semi").select("doc_id").distinct())
-    runs = durable(runs.join(unsettled, "doc_id", "left_semi"))
-    narrow = sketched.join(unsettled, "doc_id", "left_semi").select("doc_id", F.explode(_entry_pairs()).alias("bucket"))
-    members, more = _with_classes(_members(narrow), classes), None
-    while True:
-        members, found = _meet_hubs(members, runs, similarity)
-        if found.isEmpty():
-            break
-        more = found if more is None else more.union(found)
-        # Linked classes take the least label next to them. Longer chains may keep several labels for now,
-        # which costs comparisons and loses none.
-        joined = found.groupBy(F.greatest("class_id", "hub_class").alias("class_id")).agg(
-            F.min(F.least("class_id", "hub_class")).alias("into")
-        )
-        members = members.join(joined, "class_id", "left").select(
-            "bucket", "doc_id", "weight", F.coalesce("into", "class_id").alias("class_id")
-        )
-    if more is not None:
-        classes = smallest_in_component(links.union(more).selectExpr("doc_id as a", "hub as b"))
+    rest, links = _meet_hubs(members.withColumn("class_id", F.col("doc_id")), runs, similarity)
+    links = links.selectExpr("doc_id as a", "hub as b")
+    rest = durable(_with_classes(rest, smallest_in_component(links)))
+    more = _meet_all(rest, runs, similarity, block_runs).selectExpr("doc_id as a", "hub as b")
+    classes = smallest_in_component(links.union(more))
     of_text = texts.join(classes.withColumnRenamed("doc_id", "first_id"), "first_id", "left").select(
         *same_text, F.coalesce("class_id", "first_id").alias("class_id")
     )
