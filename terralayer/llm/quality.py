@@ -1,27 +1,34 @@
 """Quality rules: length and repetition limits, then a likelihood ratio against trusted text.
 
-Words and word pairs are hashed into a fixed number of buckets. One pass counts the buckets over the
-whole corpus and over trusted documents; a second scores each document by the mean, over its words and
-pairs, of log p(bucket | trusted) - log p(bucket | corpus). A document is kept when it breaks no limit
-and its mean reaches a fixed threshold, so the same counts always give the same verdict. The bucket
-counts are the only thing that travels, and their size is fixed by `buckets`.
+Words and word pairs are hashed into buckets, whose number grows with the corpus, so that as many share a
+bucket in a large corpus as in a small one. One pass counts the buckets over the whole corpus and over all
+trusted documents; a second scores each text by the mean, over its words and pairs, of
+log p(bucket | trusted) - log p(bucket | corpus). A document is kept when it breaks no limit and its mean
+reaches a fixed threshold. Ratios are rounded and added as whole numbers, so the same counts always give the
+same verdict. The counts stay a table, joined to the words and pairs of the texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terralayer.llm.tables import stored
 from terralayer.llm.text_arrays import TextSlice, covered, seen_before, slices
 from terralayer.sources.tables import load
 
+#: Buckets of a small corpus, and bytes of text for each bucket of a larger one.
 BUCKETS = 1 << 14
-#: Trusted documents the target counts are taken from, at most.
-TRUSTED_DOCUMENTS = 20_000
+BUCKET_BYTES = 1600
+#: Ratios of up to this many buckets are broadcast; more are joined by shuffling.
+BROADCAST_BUCKETS = 1 << 20
+#: Ratios are kept as whole multiples of one part in so many.
+RATIO_PARTS = 1 << 20
 #: Mean log ratio a document must reach.
 LEAST_RATIO = -0.1
 MIN_WORDS = 20
@@ -40,39 +47,50 @@ def _buckets(text: TextSlice, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([row, row[first]]), (prints % np.uint64(buckets)).astype(np.int64)
 
 
+@dataclass(frozen=True)
+class Ratios:
+    """`table` has (bucket, parts) for every bucket in use: its log ratio in units of 1 / RATIO_PARTS."""
+
+    table: DataFrame
+    buckets: int
+
+
+def bucket_count(documents: DataFrame) -> int:
+    """Buckets for the words and pairs of these documents."""
+    n_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(BUCKETS, n_bytes // BUCKET_BYTES)
+
+
 def _counter(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def count(batches):
-        corpus, trusted = np.zeros(buckets, np.int64), np.zeros(buckets, np.int64)
         for batch in batches:
             marks = batch.column("trusted").to_numpy(zero_copy_only=False).astype(bool)
             for text in slices(batch.column("text")):
                 row, bucket = _buckets(text, buckets)
-                corpus += np.bincount(bucket, minlength=buckets)
-                trusted += np.bincount(bucket[marks[text.first_row + row]], minlength=buckets)
-        used = np.flatnonzero(corpus)
-        yield pa.RecordBatch.from_pydict({"bucket": used, "corpus": corpus[used], "trusted": trusted[used]})
+                used, place, corpus = np.unique(bucket, return_inverse=True, return_counts=True)
+                trusted = np.bincount(place[marks[text.first_row + row]], minlength=len(used))
+                yield pa.RecordBatch.from_pydict({"bucket": used, "corpus": corpus, "trusted": trusted})
 
     return count
 
 
-def log_ratios(documents: DataFrame, trusted_ids: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
-    """Per bucket, log p(bucket | trusted) - log p(bucket | corpus), one added to every count.
-
-    `trusted_ids` (doc_id) is broadcast: keep it to a bounded number of rows."""
-    marked = documents.select("doc_id", "text").join(
-        F.broadcast(trusted_ids.select("doc_id", F.lit(True).alias("trusted")).distinct()), "doc_id", "left"
-    )
-    counts = (
-        marked.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
+def log_ratios(documents: DataFrame, trusted_ids: DataFrame) -> Ratios:
+    """Per bucket, log p(bucket | trusted) - log p(bucket | corpus), one added to every count. All documents
+    whose id is in `trusted_ids` (doc_id) are trusted."""
+    buckets = bucket_count(documents)
+    trusted = trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True))
+    counts = stored(
+        documents.select("doc_id", "text").join(trusted, "doc_id", "left")
+        .select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
         .mapInArrow(_counter(buckets), "bucket long, corpus long, trusted long")
         .groupBy("bucket")
-        .agg(F.sum("corpus").alias("corpus"), F.sum("trusted").alias("trusted"))
-        .toPandas()
+        .agg(F.sum("corpus").alias("corpus"), F.sum("trusted").alias("trusted")),
+        "bucket-counts",
     )
-    corpus, trusted = np.ones(buckets), np.ones(buckets)
-    corpus[counts["bucket"]] += counts["corpus"]
-    trusted[counts["bucket"]] += counts["trusted"]
-    return np.log(trusted / trusted.sum()) - np.log(corpus / corpus.sum())
+    total = counts.agg(*[(F.coalesce(F.sum(c), F.lit(0)) + buckets).alias(f"all_{c}") for c in ("corpus", "trusted")])
+    share = lambda c: F.log((F.col(c) + 1) / F.col(f"all_{c}"))
+    parts = F.round((share("trusted") - share("corpus")) * RATIO_PARTS).cast("long")
+    return Ratios(counts.crossJoin(F.broadcast(total)).select("bucket", parts.alias("parts")), buckets)
 
 
 def _statistics(text: TextSlice) -> dict[str, np.ndarray]:
@@ -94,28 +112,50 @@ def _statistics(text: TextSlice) -> dict[str, np.ndarray]:
     }
 
 
-def _scorer(ratios: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def score(batches):
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for text in slices(batch.column("text")):
+            kept = {c: batch.column(c).slice(text.first_row, text.n_rows) for c in ("doc_id", "text_key")}
+            yield pa.RecordBatch.from_pydict({**kept, **_statistics(text)})
+
+
+def _bucket_lists(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def collect(batches):
         for batch in batches:
             for text in slices(batch.column("text")):
-                row, bucket = _buckets(text, len(ratios))
-                found = np.bincount(row, ratios[bucket], minlength=text.n_rows)
-                mean = found / np.maximum(np.bincount(row, minlength=text.n_rows), 1)
-                ids = batch.column("doc_id").slice(text.first_row, text.n_rows)
-                columns = {"doc_id": ids, **_statistics(text), "log_ratio": mean}
-                yield pa.RecordBatch.from_pydict(columns)
-
-    return score
+                row, bucket = _buckets(text, buckets)
+                order = np.argsort(row, kind="stable")
+                ends = np.searchsorted(row[order], np.arange(text.n_rows + 1))
+                yield pa.RecordBatch.from_pydict({
+                    "text_key": batch.column("text_key").slice(text.first_row, text.n_rows),
+                    "buckets": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(bucket[order])),
+                })
+
+    return collect
+
+
+def _text_scores(keyed: DataFrame, ratios: Ratios) -> DataFrame:
+    """(text_key, log_ratio) of every text with a word. Copies of a text have its mean too."""
+    table = F.broadcast(ratios.table) if ratios.buckets <= BROADCAST_BUCKETS else ratios.table
+    return (
+        keyed.select("text_key", "text").mapInArrow(_bucket_lists(ratios.buckets), "text_key long, buckets array<long>")
+        .select("text_key", F.explode("buckets").alias("bucket"))
+        .join(table, "bucket")
+        .groupBy("text_key")
+        .agg((F.sum("parts") / F.count("*") / RATIO_PARTS).alias("log_ratio"))
+    )
 
 
-def assess(documents: DataFrame, ratios: np.ndarray, least_ratio: float = LEAST_RATIO) -> DataFrame:
+def assess(documents: DataFrame, ratios: Ratios, least_ratio: float = LEAST_RATIO) -> DataFrame:
     """One row per document: word and repetition counts, `base_failed`, `log_ratio` and `kept`.
 
     Null and empty texts have no words and fail. Other columns of `documents` are not read; repeated
     rows each get their own, equal, row."""
     doc_id = documents.schema["doc_id"].dataType.simpleString()
-    found = documents.select("doc_id", "text").mapInArrow(
-        _scorer(ratios), f"doc_id {doc_id}, {_STATISTICS}, log_ratio double"
+    keyed = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    described = keyed.mapInArrow(_describe, f"doc_id {doc_id}, text_key long, {_STATISTICS}")
+    found = described.join(_text_scores(keyed, ratios), "text_key", "left").drop("text_key").withColumn(
+        "log_ratio", F.coalesce("log_ratio", F.lit(0.0))
     )
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
@@ -125,20 +165,19 @@ def assess(documents: DataFrame, ratios: np.ndarray, least_ratio: float = LEAST_
     )
 
 
-def trusted_sample(labels: DataFrame, limit: int = TRUSTED_DOCUMENTS) -> DataFrame:
-    """Ids of documents labelled good, at most `limit` of them, chosen by a hash of the id."""
-    good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """Ids of all documents labelled good."""
+    return labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Statistics and verdict for every document, with the labelled good documents as trusted text."""
     documents = load(spark, base_dir, "documents")
-    return assess(documents, log_ratios(documents, trusted_sample(load(spark, base_dir, "labels"))))
+    return assess(documents, log_ratios(documents, trusted_documents(load(spark, base_dir, "labels"))))
 
 
 def keep_good_documents(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
     """The documents the quality rules keep, columns unchanged."""
-    ratios = log_ratios(documents, trusted_sample(load(spark, base_dir, "labels")))
+    ratios = log_ratios(documents, trusted_documents(load(spark, base_dir, "labels")))
     kept = assess(documents, ratios).where("kept").select("doc_id").distinct()
     return documents.join(kept, "doc_id", "left_semi").select(documents.columns)
