@@ -30,7 +30,7 @@ _BLOCK_TAGS = frozenset(
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SILENT_TAGS = frozenset(
-    "script style head title template noscript iframe object svg math canvas audio video form button select "
+    "script style head title template noscript iframe object svg math canvas audio video button select "
     "textarea option datalist".split()
 )
 _SURROUNDING_TAGS = frozenset("nav aside menu dialog".split())
@@ -120,6 +120,9 @@ class Block:
     text: str
     link_words: int
     part: int
+    #: Elements around the block whose names are those of surroundings, and the form it is in, or 0.
+    named: int = 0
+    form: int = 0
 
     @property
     def words(self) -> int:
@@ -136,31 +139,50 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open: list[tuple[str, int, bool]] = []
+        self._open: list[tuple[str, tuple[int, int, bool], bool]] = []
+        self._forms = 0
+        self._forms_with_article: set[int] = set()
         self._depth: Counter[str] = Counter()
         self._silent = 0
         self._text: list[str] = []
         self._linked: list[str] = []
 
-    def _part(self) -> int:
-        return self._open[-1][1] if self._open else UNNAMED
+    def _place(self) -> tuple[int, int, bool]:
+        """The part, the named elements around, and whether a tag says that this is no article."""
+        return self._open[-1][1] if self._open else (UNNAMED, 0, False)
 
-    def _named(self, tag: str, attributes: list[tuple[str, str | None]]) -> int:
-        inside = self._part()
+    def _named(self, tag: str, attributes: list[tuple[str, str | None]]) -> tuple[int, int, bool]:
+        inside, named, settled = self._place()
         names = " ".join(value or "" for name, value in attributes if name in ("class", "id", "role")).lower()
-        if inside == SURROUNDING or tag in _SURROUNDING_TAGS:
-            return SURROUNDING
+        if settled or tag in _SURROUNDING_TAGS or (tag in ("header", "footer") and inside != ARTICLE):
+            return SURROUNDING, named, True
         if tag not in ("body", "html", *_ARTICLE_TAGS) and not _SURROUNDING_NAMES.isdisjoint(_NAME.findall(names)):
-            return SURROUNDING
-        if tag in ("header", "footer") and inside != ARTICLE:
-            return SURROUNDING
-        return ARTICLE if tag in _ARTICLE_TAGS else inside
+            return SURROUNDING, named + 1, False
+        return ARTICLE if tag in _ARTICLE_TAGS else inside, named, False
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._text).split()):
-            self.blocks.append(Block(text, len("".join(self._linked).split()), self._part()))
+            part, named, _ = self._place()
+            form = self._forms if self._depth["form"] else 0
+            self.blocks.append(Block(text, len("".join(self._linked).split()), part, named, form))
         self._text, self._linked = [], []
 
+    def page_blocks(self) -> list[Block]:
+        """The blocks without those of mere forms. A form that holds an article or most words is the page's own.
+
+        A wrapper such as "content-sidebar-wrap" may hold the article, but so may a list of comments or related
+        pages. The articles with the fewest named elements around them are the page's."""
+        words = Counter()
+        for block in self.blocks:
+            words[block.form] += block.words
+        own = {0, *self._forms_with_article, *(form for form, n in words.items() if 2 * n > words.total())}
+        blocks = [block for block in self.blocks if block.form in own]
+        least = min((block.named for block in blocks if block.part == ARTICLE), default=0)
+        for block in blocks:
+            if block.part == ARTICLE and block.named > least:
+                block.part = SURROUNDING
+        return blocks
+
     def handle_starttag(self, tag, attrs):
         if tag in _BLOCK_TAGS:
             self.end_block()
@@ -169,6 +191,10 @@ class _Blocks(HTMLParser):
         if tag not in _VOID_TAGS:
             silent = tag in _SILENT_TAGS
             self._open.append((tag, self._named(tag, attrs), silent))
+            if tag == "form" and not self._depth["form"]:
+                self._forms += 1
+            elif tag in _ARTICLE_TAGS and self._depth["form"]:
+                self._forms_with_article.add(self._forms)
             self._depth[tag] += 1
             self._silent += silent
 
@@ -179,6 +205,8 @@ class _Blocks(HTMLParser):
         if tag in _BLOCK_TAGS:
             self.end_block()
         while self._depth[tag]:
+            if self._open[-1][0] == "form":
+                self.end_block()
             name, _, silent = self._open.pop()
             self._depth[name] -= 1
             self._silent -= silent
@@ -203,7 +231,7 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_block()
-    blocks, edge = page.blocks, (0, 0.0)
+    blocks, edge = page.page_blocks(), (0, 0.0)
     figures = [edge, *((b.words, b.link_density) for b in blocks), edge]
     kept = [
         block.text for i, block in enumerate(blocks)
