@@ -1,14 +1,14 @@
 """Find personal data, and the words that give it away, with DataFrame functions alone.
 
 E-mail addresses, IP addresses, card and phone numbers are matched by pattern and checked. Removing them is
-not enough when a name or phrase nearby identifies the same person. So every such value is treated as a
-protected entity, and the corpus tells how strongly each word beside it points back to it: their pointwise
+not enough when a name or phrase in the text identifies the same person. So every such value is treated as a
+protected entity, and the corpus tells how strongly each word in the same text points back to it: their pointwise
 mutual information over documents, as a share of the entity's own information content. Words at or above a
 threshold are spans too, and are generalised or removed with the rest.
 
-Copies of one text say nothing new, so a word counts only when it stands beside the entity in several
-different surroundings, and in different ones at least half of the time. Surroundings are told apart by the
-two least hashes of their words, which a copy with small edits mostly keeps.
+Copies of one text say nothing new, so a word counts only when it meets the entity in several different
+texts, and in different ones at least half of the time. Texts are told apart by the two least hashes of their
+words, which a copy with small edits mostly keeps.
 """
 
 from __future__ import annotations
@@ -21,10 +21,8 @@ from terralayer.sources.tables import load
 
 #: Share of an entity's information that a word may give away.
 DISCLOSURE = 0.9
-#: Different surroundings in which the word must stand beside the entity.
-LEAST_SURROUNDINGS = 3
-#: Characters before and after an entity in which words count as beside it.
-REACH = 120
+#: Different texts in which the word must meet the entity.
+LEAST_TEXTS = 3
 #: Telling words up to this many are broadcast; more are joined by shuffling.
 BROADCAST_TERMS = 500_000
 
@@ -93,45 +91,45 @@ def pattern_spans(text: str) -> Column:
     ])
 
 
-def _surroundings(text: Column, span: Column) -> Column:
-    before = F.substring(text, F.greatest(span["start"] - REACH, F.lit(0)) + 1, F.least(span["start"], F.lit(REACH)))
-    after = F.substring(text, span["end"] + 1, F.lit(REACH))
-    return F.concat_ws("\n", before, after)
-
-
 def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), F.lit(0)))
 
 
 def telling_terms(documents: DataFrame, found: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     """(entity, term) pairs whose term gives away at least `disclosure` of the entity. `found` holds the
-    documents' `beside`: (entity, surroundings) of each pattern span."""
-    beside = found.select("row", F.explode("beside").alias("b")).select("row", "b.entity", "b.surroundings")
-    entities = beside.groupBy("entity").agg(
-        F.count_distinct("row").alias("with_entity"), F.count_distinct("surroundings").alias("n_surroundings")
-    ).where(F.col("n_surroundings") >= LEAST_SURROUNDINGS)
-    pairs = (
-        beside.join(entities.select("entity", "with_entity"), "entity")
-        .withColumn("terms", _terms(F.col("surroundings")))
+    documents' `entities`, one for each pattern span."""
+    inside = found.select("row", F.explode("entities").alias("entity")).distinct()
+    texts = (
+        documents.join(found.select("row").distinct(), "row", "left_semi").dropDuplicates(["row"])
+        .select("row", _terms(F.col("text")).alias("terms"))
         .withColumn("at", F.slice(F.array_sort(F.transform("terms", lambda t: F.xxhash64(t))), 1, 2))
-        .select("row", "entity", "with_entity", "at", F.explode("terms").alias("term"))
-        .groupBy("entity", "with_entity", "term")
-        .agg(F.count_distinct("row").alias("with_both"), F.count_distinct("at").alias("n"))
-        .where((F.col("n") >= LEAST_SURROUNDINGS) & (2 * F.col("n") >= F.col("with_both")))
     )
-    pairs = durable(pairs)
-    terms = pairs.select("term").distinct()
-    met = F.broadcast(terms) if terms.count() <= BROADCAST_TERMS else terms
-    with_term = (
-        documents.select(F.explode(_terms(F.col("text"))).alias("term")).join(met, "term")
-        .groupBy("term").agg(F.count("*").alias("with_term"))
+    inside = inside.join(texts.select("row", "at"), "row")
+    entities = durable(
+        inside.groupBy("entity").agg(F.count("*").alias("with_entity"), F.count_distinct("at").alias("n_texts"))
+        .where(F.col("n_texts") >= LEAST_TEXTS).drop("n_texts")
     )
     every = documents.agg(F.count("*").alias("n_documents"))
     both, entity, term, n = (F.col(c).cast("double") for c in ("with_both", "with_entity", "with_term", "n_documents"))
+    # A word in more documents than this cannot tell enough, even if it is in all that hold the entity.
+    rare = F.log(n / term) >= disclosure * F.log(n / entity) - 1e-9
+    most = entities.agg(F.max("with_entity").alias("with_entity")).crossJoin(every)
+    terms = durable(
+        documents.select(F.explode(_terms(F.col("text"))).alias("term"))
+        .groupBy("term").agg(F.count("*").alias("with_term")).where(F.col("with_term") >= LEAST_TEXTS)
+        .crossJoin(F.broadcast(most)).where(rare).select("term", "with_term", "n_documents")
+    )
+    met = F.broadcast(terms) if terms.count() <= BROADCAST_TERMS else terms
+    telling = texts.select("row", "at", F.explode("terms").alias("term")).join(met, "term")
     shared = F.log(both * n / (entity * term)) / F.log(n / entity)
-    return pairs.join(with_term, "term").crossJoin(F.broadcast(every)).where(
-        (F.col("n_documents") > F.col("with_entity")) & (shared >= disclosure)
-    ).select("entity", "term")
+    return (
+        telling.join(inside.select("row", "entity"), "row").join(entities, "entity").where(rare)
+        .groupBy("entity", "term", "with_entity", "with_term", "n_documents")
+        .agg(F.count("*").alias("with_both"), F.count_distinct("at").alias("n"))
+        .where((F.col("n") >= LEAST_TEXTS) & (2 * F.col("n") >= F.col("with_both")))
+        .where((F.col("n_documents") > F.col("with_entity")) & (shared >= disclosure))
+        .select("entity", "term")
+    )
 
 
 def personal_spans(documents: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
@@ -140,12 +138,11 @@ def personal_spans(documents: DataFrame, disclosure: float = DISCLOSURE) -> Data
 
     Null and empty texts have no spans."""
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
-    entity = F.transform("base", lambda s: F.struct(
-        F.xxhash64(F.lower(s["value"])).alias("entity"), _surroundings(F.col("text"), s).alias("surroundings")))
-    found = durable(rows.withColumn("base", pattern_spans("text")).select("doc_id", "row", "base", entity.alias("beside")))
-    telling = telling_terms(rows, found.where(F.size("beside") > 0), disclosure)
+    entities = F.transform("base", lambda s: F.xxhash64(F.lower(s["value"])))
+    found = durable(rows.withColumn("base", pattern_spans("text")).select("doc_id", "row", "base", entities.alias("entities")))
+    telling = telling_terms(rows, found.where(F.size("entities") > 0), disclosure)
     words = (
-        found.select("row", F.explode("beside.entity").alias("entity")).distinct()
+        found.select("row", F.explode("entities").alias("entity")).distinct()
         .join(telling, "entity").groupBy("row").agg(F.array_sort(F.collect_set("term")).alias("terms"))
     )
     # Letters only, so the words need no quoting.
