@@ -45,23 +45,23 @@ def replies_in_order(turns: DataFrame) -> DataFrame:
     return numbered.select("conv_id", "message_id", parent.alias("parent_id"), "role", "text", F.lit(0.0).alias("score"))
 
 
-def _ancestors(messages: DataFrame) -> list[DataFrame]:
-    """Tables (conv_id, message_id, up, score): in the k-th, `up` is the message 2**k replies further up, null
-    beyond the root, and `score` the sum over the messages before it."""
-    tree = durable(
-        messages.select("conv_id", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).cast("double").alias("score"))
-    )
-    known = tree.select("conv_id", F.col("message_id").alias("up"))
-    found = tree.withColumnRenamed("parent_id", "up").join(known.withColumn("known", F.lit(True)), ["conv_id", "up"], "left")
-    tables = [durable(found.select("conv_id", "message_id", F.when(F.col("known"), F.col("up")).alias("up"), "score"))]
+def _climb(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """(jumps, scores). The k-th of `jumps` has (conv_id, message_id, up) for every message that is at least
+    2**k replies below its root, `up` being the message that far above it. `scores` has (conv_id, message_id,
+    score) with the sum over each message's way to the root."""
+    score = F.coalesce("score", F.lit(0.0)).cast("double").alias("score")
+    tree = durable(messages.select("conv_id", "message_id", "parent_id", score))
+    known = tree.select("conv_id", F.col("message_id").alias("up"), F.lit(True).alias("known"))
+    found = tree.withColumnRenamed("parent_id", "up").join(known, ["conv_id", "up"], "left")
+    state = durable(found.select("conv_id", "message_id", F.when(F.col("known"), F.col("up")).alias("up"), "score"))
+    jumps = []
     n_messages = tree.count()
-    while 2 ** len(tables) <= 2 * n_messages and not tables[-1].where("up is not null").isEmpty():
-        further = tables[-1].selectExpr("conv_id", "message_id as up", "up as next", "score as more")
-        joined = tables[-1].join(further, ["conv_id", "up"], "left")
-        tables.append(
-            durable(joined.select("conv_id", "message_id", F.col("next").alias("up"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score")))
-        )
-    return tables
+    while 2 ** len(jumps) <= n_messages and not (below := state.where("up is not null")).isEmpty():
+        jumps.append(below.select("conv_id", "message_id", "up"))
+        above = state.selectExpr("conv_id", "message_id as up", "up as next", "score as more")
+        moved = below.join(above, ["conv_id", "up"]).selectExpr("conv_id", "message_id", "next as up", "score + more as score")
+        state = durable(state.where("up is null").union(moved))
+    return jumps, state.where("up is null").select("conv_id", "message_id", "score")
 
 
 def best_threads(messages: DataFrame, per_tree: int) -> DataFrame:
@@ -69,20 +69,20 @@ def best_threads(messages: DataFrame, per_tree: int) -> DataFrame:
 
     A thread runs from a root to a message without replies, which names it; `above` counts the replies from
     the message down to there."""
-    tables = _ancestors(messages)
-    parents = tables[0].where("up is not null").selectExpr("conv_id", "up as message_id")
-    leaves = tables[-1].where("up is null").join(parents, ["conv_id", "message_id"], "left_anti")
+    jumps, scores = _climb(messages)
+    leaves = scores
+    if jumps:
+        leaves = scores.join(jumps[0].selectExpr("conv_id", "up as message_id"), ["conv_id", "message_id"], "left_anti")
     by_score = Window.partitionBy("conv_id").orderBy(F.desc("score"), "message_id")
     threads = leaves.withColumn("place", F.row_number().over(by_score)).where(F.col("place") <= per_tree).select(
         "conv_id", F.col("message_id").alias("thread_id"), "message_id", F.lit(0).cast("long").alias("above")
     )
     # Every distance is one sum of powers of two, so each message of a thread comes up once.
-    for k in reversed(range(len(tables) - 1)):
-        jumps = tables[k].where("up is not null").select("conv_id", "message_id", "up")
+    for k, jump in reversed(list(enumerate(jumps))):
         here = F.struct("message_id", "above")
         there = F.struct(F.col("up").alias("message_id"), (F.col("above") + 2**k).alias("above"))
         both = F.when(F.col("up").isNull(), F.array(here)).otherwise(F.array(here, there))
-        threads = threads.join(jumps, ["conv_id", "message_id"], "left").select("conv_id", "thread_id", F.inline(both))
+        threads = threads.join(jump, ["conv_id", "message_id"], "left").select("conv_id", "thread_id", F.inline(both))
     return threads
 
 
