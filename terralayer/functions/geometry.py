@@ -592,6 +592,19 @@ def segments_intersect(s: Column, t: Column) -> Column:
     return F.when(collinear, boxes).otherwise((o1 * o2 <= 0) & (o3 * o4 <= 0))
 
 
+def segment_distance(s: Column, t: Column) -> Column:
+    """Least distance between two segments; 0 when they meet."""
+    ends = [point_segment_distance(a[f"{end}x"], a[f"{end}y"], b) for a, b in ((s, t), (t, s)) for end in "ab"]
+    return F.when(segments_intersect(s, t), _zero()).otherwise(F.least(*ends))
+
+
+def box_distance(a: Column, b: Column) -> Column:
+    """Least distance between two boxes; 0 when they meet."""
+    dx = F.greatest(a["xmin"] - b["xmax"], b["xmin"] - a["xmax"], _zero())
+    dy = F.greatest(a["ymin"] - b["ymax"], b["ymin"] - a["ymax"], _zero())
+    return F.hypot(dx, dy)
+
+
 def _first_vertices(g: Column, kinds) -> Column:
     return F.transform(
         F.filter(g["parts"], lambda p: p["kind"].isin(*kinds)), lambda p: F.get(F.get(p["rings"], 0), 0)
