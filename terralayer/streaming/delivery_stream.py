@@ -27,8 +27,10 @@ RAW_SCHEMA = ("delivery_id string, feed_id long, delivery_date date, received_at
               "line_no long, line string")
 
 
-def _overwrite_feeds(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("feed_id").parquet(path)
+def _overwrite_feeds(df: DataFrame, feeds: DataFrame, path: str) -> None:
+    """Replace the rows of these feeds. Each gets one empty row too, so that a feed whose new result has no
+    rows is cleared as well; readers leave such rows out."""
+    df.unionByName(feeds, allowMissingColumns=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("feed_id").parquet(path)
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, run_date: _dt.date, tables: dict) -> None:
@@ -36,12 +38,13 @@ def process_batch(spark: SparkSession, batch: DataFrame, run_date: _dt.date, tab
     batch.write.mode("append").partitionBy("feed_id").parquet(tables["received"])
     feeds = batch.select("feed_id").distinct()
     received = spark.read.schema(RAW_SCHEMA).parquet(tables["received"]).join(feeds, "feed_id", "left_semi")
-    out = load_outputs(lines_of(received))
-    feed_of = lines_of(received).select("delivery_id", "feed_id").distinct()
-    _overwrite_feeds(out["customers"].select(*CUSTOMER_COLUMNS, "feed_id"), tables["customers"])
-    _overwrite_feeds(out["rejects"].join(feed_of, "delivery_id").withColumn("run_date", F.lit(run_date)),
-                     tables["rejects"])
-    _overwrite_feeds(out["report"].withColumn("run_date", F.lit(run_date)), tables["report"])
+    lines = lines_of(received)
+    out = load_outputs(lines)
+    feed_of = lines.groupBy("delivery_id").agg(F.min("feed_id").alias("feed_id"))
+    date = F.lit(run_date)
+    _overwrite_feeds(out["customers"].select(*CUSTOMER_COLUMNS, "feed_id"), feeds, tables["customers"])
+    _overwrite_feeds(out["rejects"].join(feed_of, "delivery_id").withColumn("run_date", date), feeds, tables["rejects"])
+    _overwrite_feeds(out["report"].withColumn("run_date", date), feeds, tables["report"])
 
 
 def stream_tables(spark: SparkSession, name: str = "delivery_stream") -> dict:
@@ -71,9 +74,17 @@ def run_delivery_stream(spark: SparkSession, landing: str, name: str = "delivery
     return query
 
 
+def _streamed(spark: SparkSession, name: str, table: str, columns: list[str]) -> DataFrame:
+    return spark.read.parquet(stream_tables(spark, name)[table]).where("delivery_id is not null").select(*columns)
+
+
 def streamed_customers(spark: SparkSession, name: str = "delivery_stream") -> DataFrame:
-    return spark.read.parquet(stream_tables(spark, name)["customers"]).select(*CUSTOMER_COLUMNS)
+    return _streamed(spark, name, "customers", CUSTOMER_COLUMNS)
+
+
+def streamed_rejects(spark: SparkSession, name: str = "delivery_stream") -> DataFrame:
+    return _streamed(spark, name, "rejects", ["delivery_id", "line_no", "line", "reason"])
 
 
 def streamed_report(spark: SparkSession, name: str = "delivery_stream") -> DataFrame:
-    return spark.read.parquet(stream_tables(spark, name)["report"]).select(*REPORT_COLUMNS)
+    return _streamed(spark, name, "report", REPORT_COLUMNS)
