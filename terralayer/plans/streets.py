@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from terralayer.functions import geometry as G
 from terralayer.functions.crs import SOLDNER_BERLIN, WGS84, transform_geometry, wgs84_to_soldner
+from terralayer.operators.buffers import buffer
 from terralayer.operators.spatial_join import box_of, grid_join
 from terralayer.session import materialize
 from terralayer.sources.layers import layer, point_xy
@@ -151,3 +152,16 @@ def route_corridor_nodes(spark: SparkSession, base_dir: str, distance: float = 2
     s = F.struct(F.col("ax").alias("ax"), F.col("ay").alias("ay"), F.col("bx").alias("bx"), F.col("by").alias("by"))
     near = pairs.where(G.point_segment_distance(F.col("nx"), F.col("ny"), s) < distance)
     return near.select("route_id", "gid", "geom_wkt").distinct()
+
+
+def route_corridors(spark: SparkSession, base_dir: str, distance: float = 200.0) -> DataFrame:
+    """The corridor of `distance` metres round each route as one area in EPSG 3068, with round ends and corners.
+    Stretches passed twice count once, and places that a route encloses but does not come near are holes. A
+    route with fewer than two points has no corridor."""
+    at = wgs84_to_soldner(F.col("lon"), F.col("lat"))
+    points = load(spark, base_dir, "waypoints").select("route_id", F.struct("point_id", at.alias("at")).alias("stop"))
+    routes = points.groupBy("route_id").agg(F.array_sort(F.collect_list("stop")).alias("stops"))
+    line = G.make_line(F.transform("stops", lambda stop: G.point(stop["at"]["x"], stop["at"]["y"])), SOLDNER_BERLIN)
+    lines = routes.where(F.size("stops") > 1).select(F.col("route_id").alias("id"), line.alias("geom"))
+    corridors = buffer(lines, distance, name="route-corridors").withColumnRenamed("id", "route_id")
+    return routes.select("route_id").join(corridors, "route_id", "left").select("route_id", "geom_wkt", "area", F.lit(SOLDNER_BERLIN).alias("srid"))
