@@ -9,7 +9,7 @@ from terralayer.functions import geometry as G
 from terralayer.operators.components import connected_components
 from terralayer.operators.nearest_line import nearest_line
 from terralayer.operators.spatial_join import expand_box, grid_join
-from terralayer.plans.buildings import NEW_YEAR, building_change_detection
+from terralayer.plans.buildings import NEW_YEAR, changed_buildings
 from terralayer.session import materialize
 from terralayer.sources.layers import footprints, layer
 
@@ -37,7 +37,7 @@ def _within(a: str, b: str, distance: float) -> Column:
 def development_areas(spark: SparkSession, base_dir: str, distance: float = 100.0) -> DataFrame:
     """Changed buildings linked into areas by chains of neighbours at most `distance` apart: the smallest gid
     of each area, its numbers of buildings and of renovated ones, and their summed area."""
-    changed = building_change_detection(spark, base_dir).where(F.col("geom_wkt").isNotNull())
+    changed = changed_buildings(spark, base_dir).where(F.col("geom_wkt").isNotNull())
     buildings = materialize(
         changed.groupBy("gid").agg(F.first("geom_wkt").alias("geom_wkt"), F.max(F.col("change_type") == "renovated").alias("renovated")),
         "development-buildings",
