@@ -9,6 +9,7 @@ every other line.
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,9 +161,20 @@ def merge_pieces(pieces: list) -> list:
         ends.setdefault(pc[-1], []).append((i, 1))
         interior.update(pc[1:-1])
 
+    edges = np.array([(*a, *b) for pc in pieces for a, b in zip(pc, pc[1:])], np.float64).reshape(-1, 4)
+    ax, ay, bx, by = edges.T
+
+    def passed(pt):
+        """Whether an edge runs through the point without ending there."""
+        x, y = pt
+        on_line = (bx - ax) * (y - ay) == (by - ay) * (x - ax)
+        within = (np.minimum(ax, bx) <= x) & (x <= np.maximum(ax, bx)) & (np.minimum(ay, by) <= y) & (y <= np.maximum(ay, by))
+        at_end = ((ax == x) & (ay == y)) | ((bx == x) & (by == y))
+        return bool(np.any(on_line & within & ~at_end))
+
     def joinable(pt):
         e = ends.get(pt, [])
-        return len(e) == 2 and pt not in interior and e[0][0] != e[1][0]
+        return len(e) == 2 and pt not in interior and e[0][0] != e[1][0] and not passed(pt)
 
     used = [False] * len(pieces)
     out = []

@@ -21,7 +21,7 @@ from terralayer.operators.buffer_area import area_outside_buffer as buffer_area_
 from terralayer.operators.buffer_area import buffer_area
 from terralayer.session import materialize
 from terralayer.sources.tables import load, spread
-from terralayer.sources.wkt import export_wkt, ingest_column
+from terralayer.sources.wkt import canonical_wkt, export_wkt, ingest_column
 
 LINEAR_KINDS = ("LINESTRING", "MULTILINESTRING", "CIRCULARSTRING", "COMPOUNDCURVE")
 MAX_NAME_CHARS = 255
@@ -54,8 +54,9 @@ def wkt_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def wkt_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Canonical WKT of every accepted shape."""
-    return accepted_shapes(spark, base_dir).select("id", export_wkt("geom").alias("wkt_out"))
+    """Canonical WKT of every accepted shape; nesting, heights and EMPTY members stay as they are."""
+    shapes = spread(load(spark, base_dir, "shapes")).select("id", canonical_wkt("wkt").alias("wkt_out"))
+    return shapes.where(F.col("wkt_out").isNotNull())
 
 
 def shape_length(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -96,10 +97,11 @@ def _line_points(geom):
 
 
 def _polygon_from_ring(ring, srid):
+    """A POLYGON with this ring; heights stay if all its points have one."""
     part = F.struct(F.lit(0).alias("member"), F.lit("POLYGON").alias("member_kind"),
                     F.lit("POLYGON").alias("kind"), F.array(ring).alias("rings"))
-    return F.struct(F.lit("POLYGON").alias("kind"), srid.alias("srid"), F.lit(False).alias("has_z"),
-                    F.array(part).alias("parts"))
+    return F.struct(F.lit("POLYGON").alias("kind"), srid.alias("srid"),
+                    F.forall(ring, lambda p: p["z"].isNotNull()).alias("has_z"), F.array(part).alias("parts"))
 
 
 def lines_to_polygons(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ ring 4 or more points with the first equal to the last.
 
 from __future__ import annotations
 
+import math
 import re
 
 import numpy as np
@@ -61,7 +62,10 @@ def _tokens(text: str) -> list:
         if word is not None:
             out.append(("w", word.upper()))
         elif num is not None:
-            out.append(("n", float(num)))
+            value = float(num)
+            if math.isinf(value):
+                raise WktError(f"number out of range at {pos}")
+            out.append(("n", value))
         else:
             out.append(("p", punct))
         pos = m.end()
@@ -345,6 +349,50 @@ def to_wkt(geom: dict | None) -> str | None:
     return _tag(kind, z) + "(" + ",".join(items) + ")"
 
 
+def _points_text(points: list) -> str:
+    return "(" + ",".join(" ".join(format_number(p[c]) for c in "xyz" if p[c] is not None) for p in points) + ")"
+
+
+def _part_text(kind: str, rings: list) -> str:
+    return "(" + ",".join(map(_points_text, rings)) + ")" if kind == "POLYGON" else _points_text(rings[0])
+
+
+def _canonical(kind: str, body: list) -> tuple[str, set[bool]]:
+    """(text of a parsed geometry, whether its points have heights). Members keep their nesting, order and heights;
+    a kind is tagged Z if all its points have one."""
+    if not body:
+        return f"{kind} EMPTY", set()
+    if kind == "GEOMETRYCOLLECTION":
+        members = [_canonical(*member) for member in body]
+        heights = set().union(*(found for _, found in members))
+        text = "(" + ",".join(member for member, _ in members) + ")"
+    else:
+        parts = [part for group in body for part in (group if isinstance(group, list) else [group])]
+        heights = {p["z"] is not None for _, rings in parts for ring in rings for p in ring}
+        # Arcs inside a compound curve are the only parts that carry their kind.
+        texts = [("CIRCULARSTRING" if kind == "COMPOUNDCURVE" and part == "CIRCULARSTRING" else "") + _part_text(part, rings) for part, rings in parts]
+        text = texts[0] if isinstance(body[0], tuple) else "(" + ",".join(texts) + ")"
+    return kind + (" Z" if heights == {True} else "") + text, heights
+
+
+def canonical_text(text: str | None) -> str | None:
+    """The WKT text in canonical spelling; None if it is missing or not accepted."""
+    if text is None:
+        return None
+    try:
+        reader = _Reader(text)
+        kind, body = reader.geometry()
+    except (WktError, ValueError, IndexError, TypeError):
+        return None
+    return _canonical(kind, body)[0] if reader.i == len(reader.t) else None
+
+
+@F.arrow_udf(T.StringType())
+def canonical_wkt(wkt: pa.Array) -> pa.Array:
+    """A column of WKT text in canonical spelling, NULL where it is not accepted."""
+    return pa.array(map(canonical_text, wkt.to_pylist()), pa.string())
+
+
 @F.arrow_udf(T.StringType())
 def _export_udf(geom: pa.Array) -> pa.Array:
     return pa.array([to_wkt(g) for g in geom.to_pylist()], type=pa.string())

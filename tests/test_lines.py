@@ -26,3 +26,5 @@ def test_chain_of_three_and_a_passing_piece():
     # A piece passing through the meeting point keeps it a break.
     d = [(1, -1), (1, 0), (1, 1)]
     assert len(merge_pieces([a, b, d])) == 3
+    # So does one that passes between its own corners.
+    assert len(merge_pieces([a, b, [(1, -1), (1, 1)]])) == 3

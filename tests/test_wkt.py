@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from terralayer.sources.wkt import export_wkt, format_number, ingest_column, parse_wkt, to_wkt
+from terralayer.sources.wkt import canonical_text, export_wkt, format_number, ingest_column, parse_wkt, to_wkt
 
 
 @pytest.mark.parametrize("text,kind,n,z", [
@@ -60,3 +60,17 @@ def test_spark_columns(spark):
     rows = df.select("id", ingest_column("wkt", "srid").alias("p")).select(
         "id", "p.status", export_wkt(F.col("p.geom")).alias("w")).orderBy("id").collect()
     assert [(r.status, r.w) for r in rows] == [("ok", "POINT(8 1)"), ("rejected", None), ("null", None)]
+
+
+@pytest.mark.parametrize("text,expected", [
+    ("geometrycollection( pointz(1 2 3), POINT(4.0 5e0) )", "GEOMETRYCOLLECTION(POINT Z(1 2 3),POINT(4 5))"),
+    ("GEOMETRYCOLLECTION(POINT EMPTY,LINESTRING(0 0,1 1))", "GEOMETRYCOLLECTION(POINT EMPTY,LINESTRING(0 0,1 1))"),
+    ("GEOMETRYCOLLECTION(GEOMETRYCOLLECTION(MULTIPOINT(1 2,3 4)))", "GEOMETRYCOLLECTION(GEOMETRYCOLLECTION(MULTIPOINT((1 2),(3 4))))"),
+    ("LINESTRING(0 0 1,1 1 2)", "LINESTRING Z(0 0 1,1 1 2)"), ("MULTIPOLYGON(((0 0,1 0,1 1,0 0)))", "MULTIPOLYGON(((0 0,1 0,1 1,0 0)))"),
+    ("compoundcurve((0 1,1 1),circularstring(1 1,2 0,3 1))", "COMPOUNDCURVE((0 1,1 1),CIRCULARSTRING(1 1,2 0,3 1))"),
+    ("polygon((0 0,1 0,1 1,0 0),(.2 .1,.3 .1,.3 .2,.2 .1))", "POLYGON((0 0,1 0,1 1,0 0),(0.2 0.1,0.3 0.1,0.3 0.2,0.2 0.1))"),
+    ("POINT(1e400 2)", None), ("POINT(1 2", None), (None, None),
+])
+def test_canonical_text(text, expected):
+    assert canonical_text(text) == expected
+    assert canonical_text(expected) == expected
