@@ -1,12 +1,12 @@
-"""Polygon Shapefiles as a Spark data source (``spark.read.format("shapefile")``).
+"""Point, line and polygon Shapefiles as a Spark data source (``spark.read.format("shapefile")``).
 
 A Shapefile is three files: ``.shp`` (shapes), ``.shx`` (the byte offset of every record) and
 ``.dbf`` (attributes, fixed-width dBase records). Partitions are ranges of at most
 ``records_per_partition`` records of one file, found from the ``.shx`` index, so large files are
 read by many tasks and each task seeks straight to its records. Output per record:
 ``source_file``, ``record_no`` (1-based), the attribute columns lower-cased, and ``geom_wkt``: the
-shape as MULTIPOLYGON WKT (outer rings run clockwise in the format, holes counter-clockwise), NULL
-for a null shape. Coordinates are kept exactly as stored.
+shape as POINT, MULTILINESTRING or MULTIPOLYGON WKT (outer rings run clockwise in the format, holes
+counter-clockwise), NULL for a null shape. Coordinates are kept exactly as stored.
 """
 
 from __future__ import annotations
@@ -39,18 +39,21 @@ def _dbf_fields(path: str):
     return n_records, header_len, record_len, fields
 
 
-def _field_type(ftype: str, decimals: int) -> str:
+def _field_type(ftype: str, length: int, decimals: int) -> str:
     if ftype == "N" and decimals == 0:
-        return "int"
+        return "int" if length <= 11 else "long"
     return _DBF_TYPES.get(ftype, "string")
 
 
 def _parse_value(raw: bytes, ftype: str, decimals: int, encoding: str):
-    text = raw.decode(encoding, errors="replace").strip()
+    text = raw.decode(encoding, errors="replace").rstrip(" \x00")
+    if ftype == "C":
+        return text or None
+    text = text.strip()
     if ftype in ("N", "F"):
         if not text or set(text) <= {"*", "?"}:
             return None
-        return int(float(text)) if ftype == "N" and decimals == 0 else float(text)
+        return int(text) if ftype == "N" and decimals == 0 else float(text)
     if ftype == "L":
         return None if text in ("", "?") else text.upper() in ("T", "Y")
     return text if text else None
@@ -93,27 +96,29 @@ def polygons_from_rings(rings: list) -> list:
     return polys
 
 
-def _polygon_wkt(polys: list) -> str:
-    def seq(r):
-        return "(" + ",".join(f"{format_number(x)} {format_number(y)}" for x, y in r) + ")"
-
-    return "MULTIPOLYGON(" + ",".join("(" + ",".join(seq(r) for r in p) + ")" for p in polys) + ")"
+def _points_text(points) -> str:
+    return "(" + ",".join(f"{format_number(x)} {format_number(y)}" for x, y in points) + ")"
 
 
 def _read_shape(content: bytes):
     shape_type = struct.unpack("<i", content[:4])[0]
     if shape_type == 0:
         return None
-    if shape_type not in (5, 15, 25):
-        raise ValueError(f"shape type {shape_type} is not a polygon")
+    # Types from 11 and from 21 are the same shapes with heights or measures behind the plane coordinates.
+    plain = shape_type % 10
+    if plain == 1:
+        return "POINT" + _points_text([struct.unpack("<2d", content[4:20])])
+    if plain not in (3, 5):
+        raise ValueError(f"shape type {shape_type} is no point, line or polygon")
     n_parts, n_points = struct.unpack("<ii", content[36:44])
-    parts = list(struct.unpack(f"<{n_parts}i", content[44:44 + 4 * n_parts]))
+    bounds = [*struct.unpack(f"<{n_parts}i", content[44:44 + 4 * n_parts]), n_points]
     off = 44 + 4 * n_parts
     xy = struct.unpack(f"<{2 * n_points}d", content[off:off + 16 * n_points])
-    pts = list(zip(xy[0::2], xy[1::2]))
-    bounds = parts + [n_points]
-    rings = [pts[bounds[i]:bounds[i + 1]] for i in range(n_parts)]
-    return _polygon_wkt(polygons_from_rings(rings))
+    points = list(zip(xy[0::2], xy[1::2]))
+    pieces = [points[start:end] for start, end in zip(bounds, bounds[1:])]
+    if plain == 3:
+        return "MULTILINESTRING(" + ",".join(map(_points_text, pieces)) + ")"
+    return "MULTIPOLYGON(" + ",".join("(" + ",".join(map(_points_text, p)) + ")" for p in polygons_from_rings(pieces)) + ")"
 
 
 class _Range(InputPartition):
@@ -179,7 +184,7 @@ class ShapefileDataSource(DataSource):
         return _dbf_fields(files[0][:-4] + ".dbf")[3]
 
     def schema(self):
-        cols = ", ".join(f"{n} {_field_type(t, d)}" for n, t, _, d in self._fields())
+        cols = ", ".join(f"{n} {_field_type(t, size, d)}" for n, t, size, d in self._fields())
         return f"source_file string, record_no long, {cols + ', ' if cols else ''}geom_wkt string"
 
     def reader(self, schema):
@@ -194,7 +199,7 @@ def register(spark: SparkSession) -> None:
 
 
 def read_shapefiles(spark: SparkSession, path: str, records_per_partition: int = 50000, encoding: str = "utf-8"):
-    """Polygon Shapefiles under ``path`` as a DataFrame (see the module docstring)."""
+    """Shapefiles of one layer under ``path`` as a DataFrame (see the module docstring)."""
     register(spark)
     return (
         spark.read.format("shapefile").option("path", path)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import io
 import os
 import zipfile
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,30 +19,27 @@ LINES_SCHEMA = "delivery_id string, line_no long, line string"
 _ARROW_SCHEMA = pa.schema([("delivery_id", pa.string()), ("line_no", pa.int64()), ("line", pa.string())])
 
 
+#: Lines handed on at a time, so a large archive is never held as text in whole.
+CHUNK_LINES = 50_000
+
+
 def _archive_lines(path: str, content: bytes):
     stem = os.path.basename(path)
     if stem.lower().endswith(".zip"):
         stem = stem[:-4]
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
-        for name in sorted(n for n in z.namelist() if not n.endswith("/")):
-            text = z.read(name).decode("utf-8")
-            parts = text.split("\n")
-            if parts and parts[-1] == "":
-                parts.pop()
-            for i, line in enumerate(parts, start=1):
-                yield stem, i, line[:-1] if line.endswith("\r") else line
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        for name in sorted(n for n in archive.namelist() if not n.endswith("/")):
+            with io.TextIOWrapper(archive.open(name), encoding="utf-8", newline="\n") as lines:
+                for i, line in enumerate(lines, start=1):
+                    yield stem, i, line.removesuffix("\n").removesuffix("\r")
 
 
 def _unpack(batches):
     for batch in batches:
-        ids, nos, lines = [], [], []
-        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-            for d, n, ln in _archive_lines(path, content):
-                ids.append(d)
-                nos.append(n)
-                lines.append(ln)
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.string()), pa.array(nos, pa.int64()),
-                                          pa.array(lines, pa.string())], schema=_ARROW_SCHEMA)
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+            lines = _archive_lines(path, content.as_py())
+            while chunk := list(islice(lines, CHUNK_LINES)):
+                yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*chunk), _ARROW_SCHEMA.types)], schema=_ARROW_SCHEMA)
 
 
 def read_zipped_lines(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:
