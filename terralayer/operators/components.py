@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terralayer.session import materialize
+from terralayer.session import stage
 
 
 def _smaller_ends(links: DataFrame) -> DataFrame:
@@ -29,12 +29,12 @@ def connected_components(nodes: DataFrame, links: DataFrame, name: str = "compon
     component. The number of rounds grows with the logarithm of the longest chain. Links of a node to itself,
     repeated and null ones do no harm; both ends must be in `nodes`."""
     turned = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
-    state, before = materialize(turned, f"{name}-links"), None
+    state, before = stage(turned, f"{name}-links"), None
     while True:
         # A fingerprint of the set of links tells whether the round changed any.
         now = state.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             break
-        before, state = now, materialize(_smaller_ends(_larger_ends(state)), f"{name}-links")
+        before, state = now, stage(_smaller_ends(_larger_ends(state)), f"{name}-links")
     hung = state.selectExpr("a as id", "b as component")
     return nodes.select("id").distinct().join(hung, "id", "left").select("id", F.coalesce("component", "id").alias("component"))

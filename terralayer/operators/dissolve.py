@@ -12,7 +12,7 @@ from terralayer.functions.rings import to_wkt
 from terralayer.operators.arrangement import ENDS, KEY, cover_pieces, cut_edges, on_grid, shape_edges, step_scale
 from terralayer.operators.components import connected_components
 from terralayer.operators.overlay import area_term, overlay
-from terralayer.session import materialize
+from terralayer.session import stage
 
 
 @F.arrow_udf(T.StringType())
@@ -35,21 +35,21 @@ def dissolve(areas: DataFrame, name: str = "dissolve") -> DataFrame:
     `areas` has id (unique), kind and geom. Areas that overlap or share a stretch of border form one piece; those
     that meet only at points stay apart. `n_areas` counts the areas that cover part of the piece, `min_id` is
     their smallest id. A piece must fit in one row; the areas of a kind may be any number."""
-    simple = materialize(simple_areas(areas, f"{name}-simple").join(areas.select("id", "kind"), "id"), f"{name}-areas")
+    simple = stage(simple_areas(areas, f"{name}-simple").join(areas.select("id", "kind"), "id"), f"{name}-areas")
     raw = shape_edges(simple.select(F.col("kind").alias("grp"), F.lit(0).alias("role"), F.col("id").alias("shape"), "geom"))
     # One scale for all kinds, so that pieces of different kinds share their borders.
     scale = raw.agg(step_scale(F.max(F.greatest(*[F.abs(end) for end in ENDS])))).first()[0]
     if scale is None:
         return areas.select("kind", F.col("id").alias("min_id"), F.lit(0).cast("long").alias("n_areas"), F.lit(0.0).alias("area"), F.lit("").alias("geom_wkt")).limit(0)
-    pieces = materialize(cut_edges(on_grid(raw, F.lit(scale))), f"{name}-pieces")
-    covered = materialize(cover_pieces(pieces).where("left or right"), f"{name}-covered")
+    pieces = stage(cut_edges(on_grid(raw, F.lit(scale))), f"{name}-pieces")
+    covered = stage(cover_pieces(pieces).where("left or right"), f"{name}-covered")
 
     # All polygons on either side of a stretch of border belong together.
     borders = covered.groupBy(KEY).agg(F.min("poly").alias("first"), F.max("left").alias("left"), F.max("right").alias("right"))
     links = covered.join(borders.select(*KEY, "first"), KEY).selectExpr("poly as a", "first as b")
     members = simple.select("id", "kind", F.posexplode("geom.parts").alias("at", "part"))
     polygons = members.select("kind", F.col("id").alias("area_id"), F.xxhash64(F.lit(0), "id", "at").alias("id"))
-    pieces_of = materialize(connected_components(polygons, links, name), f"{name}-components")
+    pieces_of = stage(connected_components(polygons, links, name), f"{name}-components")
 
     outline = borders.where("left != right").join(pieces_of.withColumnRenamed("id", "first"), "first")
     turned = F.struct(*[F.when(F.col("left"), F.col(a)).otherwise(F.col(b)).alias(a) for a, b in zip(ENDS, ["x2", "y2", "x1", "y1"], strict=True)])

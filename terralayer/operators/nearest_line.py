@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terralayer.functions import geometry as G
-from terralayer.session import materialize
+from terralayer.session import stage
 
 FACTOR = 4
 #: Rounding of distances between large coordinates; a cell is dropped only if it is farther by more.
@@ -33,7 +33,7 @@ def _pyramid(segments: DataFrame, size: float, n_levels: int, name: str) -> list
     for _ in range(n_levels):
         cells = below.groupBy("cx", "cy").agg(_union_box().alias("box"), F.min(F.struct("px", "py")).alias("p"))
         up = [F.floor(F.col(c) / FACTOR).alias(u) for c, u in (("cx", "up_x"), ("cy", "up_y"))]
-        levels.append(materialize(cells.select("cx", "cy", *up, "box", "p.*"), f"{name}-cells"))
+        levels.append(stage(cells.select("cx", "cy", *up, "box", "p.*"), f"{name}-cells"))
         below = levels[-1].select(F.col("up_x").alias("cx"), F.col("up_y").alias("cy"), "box", "px", "py")
     return levels
 
@@ -45,7 +45,7 @@ def nearest_line(shapes: DataFrame, lines: DataFrame, name: str = "nearest") ->
     segments = lines.select("line_id", F.explode(G.segments("geom")).alias("s"))
     box = F.struct(*[f("s.a" + c, "s.b" + c).alias(c + end) for end, f in (("min", F.least), ("max", F.greatest)) for c in "xy"])
     segments = segments.select("line_id", "s", box.alias("box"), F.col("s.ax").alias("px"), F.col("s.ay").alias("py"))
-    segments = materialize(segments, f"{name}-segments")
+    segments = stage(segments, f"{name}-segments")
     extent = segments.agg(F.count("*").alias("n"), *[f(c).alias(f"{n}{c}") for n, f in (("low", F.min), ("high", F.max)) for c in ("px", "py")]).first()
     if not extent.n:
         return shapes.select("id", F.lit(None).cast("long").alias("line_id"), F.lit(None).cast("double").alias("distance"))
@@ -68,7 +68,7 @@ def nearest_line(shapes: DataFrame, lines: DataFrame, name: str = "nearest") ->
         met = front.join(level, ["up_x", "up_y"]).withColumn("gap", G.box_distance(F.col("shape_box"), F.col("box")))
         seen = F.min(F.hypot(F.col("px") - F.col("x"), F.col("py") - F.col("y"))).over(by_id)
         kept = met.withColumn("bound", F.least("bound", seen)).where(F.col("gap") <= F.col("bound") + SLACK)
-        front = materialize(kept.select("id", "shape_box", "x", "y", "bound", F.col("cx").alias("up_x"), F.col("cy").alias("up_y")), f"{name}-front")
+        front = stage(kept.select("id", "shape_box", "x", "y", "bound", F.col("cx").alias("up_x"), F.col("cy").alias("up_y")), f"{name}-front")
 
     leaves = front.withColumnsRenamed({"up_x": "cx", "up_y": "cy"})
     met = leaves.join(segments, ["cx", "cy"]).where(G.box_distance(F.col("shape_box"), F.col("box")) <= F.col("bound") + SLACK)

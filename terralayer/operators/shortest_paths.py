@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terralayer.session import materialize
+from terralayer.session import stage
 
 #: Nodes that a block has on average, and at most about ten times as many.
 BLOCK_NODES = 5_000
@@ -59,17 +59,17 @@ def shortest_distances(links: DataFrame, places: DataFrame, starts: DataFrame, n
     """(node, distance) for every node that links (a, b, length), driven from a to b, lead to from any of `starts`
     (node), over any number of them; 0 at a start. Lengths must not be negative. `places` (node, x, y) has one row for
     every node; it only decides which nodes share a block."""
-    blocks = materialize(node_blocks(places), f"{name}-blocks")
+    blocks = stage(node_blocks(places), f"{name}-blocks")
     ends = links.groupBy("a", "b").agg(F.min("length").alias("length"))
     placed = ends.join(blocks.withColumnRenamed("node", "a"), "a").join(blocks.select(F.col("node").alias("b"), F.col("block").alias("block_b")), "b")
-    placed = materialize(placed.select("block", "a", "b", "block_b", "length"), f"{name}-links")
+    placed = stage(placed.select("block", "a", "b", "block_b", "length"), f"{name}-links")
     first = starts.select("node").distinct().join(blocks, "node")
-    state = materialize(first.select("node", "block", F.lit(0.0).alias("distance"), F.lit(True).alias("fresh")), f"{name}-state")
+    state = stage(first.select("node", "block", F.lit(0.0).alias("distance"), F.lit(True).alias("fresh")), f"{name}-state")
     while not (awake := state.where("fresh").select("block").distinct()).isEmpty():
         there = placed.join(awake, "block", "left_semi").groupBy("block")
         found = there.cogroup(state.join(awake, "block", "left_semi").groupBy("block")).applyInPandas(_settle_block, _FOUND)
         known = state.withColumn("fresh", F.lit(False)).union(found)
         # Of equal distances the known one counts, which is not handed on again.
         least = known.groupBy("node", "block").agg(F.min(F.struct("distance", "fresh")).alias("best"))
-        state = materialize(least.select("node", "block", "best.*"), f"{name}-state")
+        state = stage(least.select("node", "block", "best.*"), f"{name}-state")
     return state.select("node", "distance")

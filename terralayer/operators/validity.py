@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from terralayer.functions.rings import polygons_of
 from terralayer.operators.arrangement import ENDS, KEY, cover_pieces, cut_edges, on_grid, shape_edges, step_scale
-from terralayer.session import materialize
+from terralayer.session import stage
 
 
 @F.arrow_udf(T.IntegerType())
@@ -35,7 +35,7 @@ def invalid_polygons(layer: DataFrame, name: str = "validity") -> DataFrame:
     raw = shape_edges(alone, number="shape")
     scales = raw.groupBy("grp").agg(step_scale(F.max(F.greatest(*[F.abs(end) for end in ENDS]))).alias("scale"))
     edges = on_grid(raw.join(scales, "grp"), F.col("scale")).drop("scale").where("x1 != x2 or y1 != y2")
-    pieces = materialize(cut_edges(edges, keep_all=True), f"{name}-pieces")
+    pieces = stage(cut_edges(edges, keep_all=True), f"{name}-pieces")
 
     # A stretch that two edges share.
     shared = pieces.groupBy(KEY).agg(F.sum("n").alias("n")).where("n > 1").select("grp")
@@ -48,7 +48,7 @@ def invalid_polygons(layer: DataFrame, name: str = "validity") -> DataFrame:
 
     # Pieces that a ring holds, and the other rings round them.
     clean = pieces.join(shared.union(passed).distinct(), "grp", "left_anti").where("n = 1").drop("n")
-    covers = materialize(cover_pieces(clean), f"{name}-covers")
+    covers = stage(cover_pieces(clean), f"{name}-covers")
     own = covers.where(F.col("left") != F.col("right")).select(*KEY, F.col("poly").alias("held"))
     member, held_member = F.floor(F.col("poly") / 2**31), F.floor(F.col("held") / 2**31)
     is_shell, held_shell = F.col("poly") % 2**31 == 0, F.col("held") % 2**31 == 0

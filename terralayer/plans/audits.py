@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from terralayer.functions import geometry as G
 from terralayer.operators.validity import invalid_polygons
-from terralayer.session import materialize
+from terralayer.session import stage
 from terralayer.sources.tables import load, spread
 
 
@@ -20,7 +20,7 @@ def polygon_validity_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     closed = F.forall("geom.parts", lambda part: F.forall(part["rings"], lambda r: (F.size(r) > 3) & (r[0]["x"] == r[F.size(r) - 1]["x"]) & (r[0]["y"] == r[F.size(r) - 1]["y"])))
     reads = F.coalesce(F.col("geom.kind").isin("POLYGON", "MULTIPOLYGON") & closed, F.lit(False))
     # Equal texts have one verdict.
-    rows = materialize(rows.select("layer", "gid", "geom_wkt", F.xxhash64("geom_wkt").alias("id"), reads.alias("reads"), "geom"), "audited-polygons")
+    rows = stage(rows.select("layer", "gid", "geom_wkt", F.xxhash64("geom_wkt").alias("id"), reads.alias("reads"), "geom"), "audited-polygons")
     shapes = rows.where("reads and geom_wkt is not null").groupBy("id").agg(F.first("geom").alias("geom"))
     broken = invalid_polygons(shapes, "audit").withColumn("broken", F.lit(True))
     verdict = F.when(F.col("geom_wkt").isNotNull(), F.col("reads") & F.col("broken").isNull())

@@ -10,7 +10,7 @@ from terralayer.functions.geodesy import vincenty_distance
 from terralayer.operators.nearest_line import nearest_line
 from terralayer.operators.shortest_paths import shortest_distances
 from terralayer.operators.spatial_join import box_of, grid_join
-from terralayer.session import materialize
+from terralayer.session import stage
 from terralayer.sources.layers import layer, point_xy
 from terralayer.sources.tables import load, spread
 
@@ -62,8 +62,8 @@ def street_distance_from_routes(spark: SparkSession, base_dir: str) -> DataFrame
     """Shortest driving distance in metres from the nearest route point to every street junction, one-way streets
     kept; 0 at the junctions nearest to route points, NULL where no way leads."""
     streets = spread(layer(spark, base_dir, "streets")).where("nref_in_id is not null and geom is not null")
-    links = materialize(_driven_links(streets), "driven-links")
-    nodes = materialize(layer(spark, base_dir, "street_nodes").select("gid", "node_id", *[c.alias(n) for c, n in zip(point_xy("geom"), "xy", strict=True)]), "junctions")
+    links = stage(_driven_links(streets), "driven-links")
+    nodes = stage(layer(spark, base_dir, "street_nodes").select("gid", "node_id", *[c.alias(n) for c, n in zip(point_xy("geom"), "xy", strict=True)]), "junctions")
     junctions = nodes.where("x is not null").groupBy(F.col("node_id").alias("node")).agg(F.min(F.struct("x", "y")).alias("p")).select("node", "p.*")
     stops = load(spark, base_dir, "waypoints").select(F.col("point_id").alias("id"), F.col("lon").alias("x"), F.col("lat").alias("y"))
     starts = nearest_junctions(stops, junctions).select("node")

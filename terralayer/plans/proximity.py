@@ -10,7 +10,7 @@ from terralayer.operators.components import connected_components
 from terralayer.operators.nearest_line import nearest_line
 from terralayer.operators.spatial_join import expand_box, grid_join
 from terralayer.plans.buildings import NEW_YEAR, changed_buildings
-from terralayer.session import materialize
+from terralayer.session import stage
 from terralayer.sources.layers import footprints, layer
 
 #: Differences of distances below this are rounding.
@@ -38,7 +38,7 @@ def development_areas(spark: SparkSession, base_dir: str, distance: float = 100.
     """Changed buildings linked into areas by chains of neighbours at most `distance` apart: the smallest gid
     of each area, its numbers of buildings and of renovated ones, and their summed area."""
     changed = changed_buildings(spark, base_dir).where(F.col("geom_wkt").isNotNull())
-    buildings = materialize(
+    buildings = stage(
         changed.groupBy("gid").agg(F.first("geom_wkt").alias("geom_wkt"), F.max(F.col("change_type") == "renovated").alias("renovated")),
         "development-buildings",
     )
@@ -49,7 +49,7 @@ def development_areas(spark: SparkSession, base_dir: str, distance: float = 100.
     shapes = outlines.select(F.col("first").alias("id"), G.from_wkt_simple("geom_wkt").alias("geom")).where(~G.is_empty("geom"))
     # First corners in one cell of this width are within reach: such buildings are linked in a row, not in pairs.
     cell = F.struct(*[F.floor(G.vertices("geom")[0][c] / (distance / 2**0.5)).alias(c) for c in "xy"])
-    shapes = materialize(shapes.withColumn("cell", cell), "development-outlines")
+    shapes = stage(shapes.withColumn("cell", cell), "development-outlines")
     least = shapes.groupBy("cell").agg(F.min("id").alias("b"))
     close = shapes.join(least, "cell").selectExpr("id as a", "b").where("a != b")
     left = shapes.select(F.col("id").alias("a"), F.col("geom").alias("ga"), F.col("cell").alias("ca"), expand_box(G.bbox("geom"), reach).alias("box_a"))

@@ -31,6 +31,21 @@ def table_path(spark: SparkSession, name: str) -> str:
     return f"{table_root(spark)}/{name}"
 
 
+def _write(df: DataFrame, name: str, partition_by) -> str:
+    path = f"{table_path(df.sparkSession, name)}/{uuid.uuid4().hex}"
+    writer = df.write
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
+
+
+def stage(df: DataFrame, name: str, partition_by=None) -> DataFrame:
+    """Store an intermediate result of a job and return the stored rows, so that they are worked out once and
+    later stages restart from durable files. ``read_table`` does not see it."""
+    return df.sparkSession.read.parquet(_write(df, name, partition_by))
+
+
 def materialize(df: DataFrame, name: str, partition_by=None) -> DataFrame:
     """Store ``df`` as a new version of the table called ``name`` and return the stored rows.
 
@@ -39,11 +54,7 @@ def materialize(df: DataFrame, name: str, partition_by=None) -> DataFrame:
     written rows back cuts the lineage: later stages restart from durable files.
     """
     spark = df.sparkSession
-    path = f"{table_path(spark, name)}/{uuid.uuid4().hex}"
-    writer = df.write
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    path = _write(df, name, partition_by)
     version = spark.createDataFrame([(path,)], "path string").coalesce(1)
     version.write.mode("append").parquet(f"{table_path(spark, name)}/versions")
     return spark.read.parquet(path)
