@@ -1,34 +1,35 @@
 """Quality rules: length and repetition limits, then a likelihood ratio against trusted text.
 
-Words and word pairs are hashed into buckets, whose number grows with the corpus, so that as many share a
-bucket in a large corpus as in a small one. One pass counts the buckets over the whole corpus and over all
-trusted documents; a second scores each text by the mean, over its words and pairs, of
-log p(bucket | trusted) - log p(bucket | corpus). A document is kept when it breaks no limit and its mean
-reaches a fixed threshold. Ratios are rounded and added as whole numbers, so the same counts always give the
-same verdict. The counts stay a table, joined to the words and pairs of the texts.
+Words and word pairs are hashed into buckets. One pass counts them over the whole corpus and over all trusted
+documents; a second describes each text and scores it by the mean log ratio of its buckets. A document is kept
+when it breaks no limit and its mean reaches a fixed threshold. Ratios are whole numbers, so the same counts
+always give the same verdict.
+
+Buckets grow with the square root of the corpus, about as its vocabulary does. At two bytes each, the ratios of
+30 GB take 6 MB and those of 100 TB 320 MB, so every task holds them all and no word is ever shuffled to them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from terralayer.llm.tables import stored
+from terralayer.llm.tables import packed, stored, unpacked
 from terralayer.llm.text_arrays import TextSlice, covered, seen_before, slices
 from terralayer.sources.tables import load
 
-#: Buckets of a small corpus, and bytes of text for each bucket of a larger one.
-BUCKETS = 1 << 14
-BUCKET_BYTES = 1600
-#: Ratios of up to this many buckets are broadcast; more are joined by shuffling.
-BROADCAST_BUCKETS = 1 << 20
-#: Ratios are kept as whole multiples of one part in so many.
-RATIO_PARTS = 1 << 20
+#: Buckets for each square root of a byte of text.
+BUCKETS_PER_ROOT = 16
+#: Ratios are kept as whole multiples of one part in so many, in blocks of so many buckets.
+RATIO_PARTS = 1024
+RATIO_BLOCK = 1 << 16
+#: Occurrences, at the rate of the whole corpus, added to both counts of a bucket: rare buckets weigh little.
+PRIOR = 4
 #: Mean log ratio a document must reach.
 LEAST_RATIO = -0.1
 MIN_WORDS = 20
@@ -36,7 +37,7 @@ MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
 
-_STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def _buckets(text: TextSlice, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -47,18 +48,10 @@ def _buckets(text: TextSlice, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([row, row[first]]), (prints % np.uint64(buckets)).astype(np.int64)
 
 
-@dataclass(frozen=True)
-class Ratios:
-    """`table` has (bucket, parts) for every bucket in use: its log ratio in units of 1 / RATIO_PARTS."""
-
-    table: DataFrame
-    buckets: int
-
-
 def bucket_count(documents: DataFrame) -> int:
     """Buckets for the words and pairs of these documents."""
     n_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(BUCKETS, n_bytes // BUCKET_BYTES)
+    return 1 + int(BUCKETS_PER_ROOT * n_bytes**0.5)
 
 
 def _counter(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -74,9 +67,17 @@ def _counter(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     return count
 
 
-def log_ratios(documents: DataFrame, trusted_ids: DataFrame) -> Ratios:
-    """Per bucket, log p(bucket | trusted) - log p(bucket | corpus), one added to every count. All documents
-    whose id is in `trusted_ids` (doc_id) are trusted."""
+def _packed_ratios(rows: pa.Table) -> pa.Table:
+    """One block of ratios as bytes. Buckets without text have ratio 0."""
+    bucket = rows.column("bucket").to_numpy()
+    parts = np.zeros(RATIO_BLOCK, np.int16)
+    parts[bucket % RATIO_BLOCK] = rows.column("parts").to_numpy()
+    return pa.table({"block": [int(bucket[0]) // RATIO_BLOCK], "parts": [parts.tobytes()]})
+
+
+def log_ratios(documents: DataFrame, trusted_ids: DataFrame) -> np.ndarray:
+    """Per bucket, how much likelier it is in trusted text than in the corpus, as a log ratio in units of
+    1 / RATIO_PARTS. All documents whose id is in `trusted_ids` (doc_id) are trusted; without any, all ratios are 0."""
     buckets = bucket_count(documents)
     trusted = trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True))
     counts = stored(
@@ -87,10 +88,18 @@ def log_ratios(documents: DataFrame, trusted_ids: DataFrame) -> Ratios:
         .agg(F.sum("corpus").alias("corpus"), F.sum("trusted").alias("trusted")),
         "bucket-counts",
     )
-    total = counts.agg(*[(F.coalesce(F.sum(c), F.lit(0)) + buckets).alias(f"all_{c}") for c in ("corpus", "trusted")])
-    share = lambda c: F.log((F.col(c) + 1) / F.col(f"all_{c}"))
-    parts = F.round((share("trusted") - share("corpus")) * RATIO_PARTS).cast("long")
-    return Ratios(counts.crossJoin(F.broadcast(total)).select("bucket", parts.alias("parts")), buckets)
+    share = counts.agg((F.sum("trusted") / F.sum("corpus")).alias("share"))
+    ratio = F.log((F.col("trusted") + PRIOR) / (F.col("corpus") * F.col("share") + PRIOR))
+    blocks = (
+        counts.crossJoin(F.broadcast(share)).where("share > 0")
+        .select("bucket", F.round(ratio * RATIO_PARTS).cast("short").alias("parts"))
+        .groupBy(F.expr(f"bucket div {RATIO_BLOCK}"))
+        .applyInArrow(_packed_ratios, "block long, parts binary")
+    )
+    ratios = np.zeros(-(-buckets // RATIO_BLOCK) * RATIO_BLOCK, np.int16)
+    for row in blocks.toLocalIterator():
+        ratios[row.block * RATIO_BLOCK :][:RATIO_BLOCK] = np.frombuffer(row.parts, np.int16)
+    return ratios[:buckets]
 
 
 def _statistics(text: TextSlice) -> dict[str, np.ndarray]:
@@ -112,57 +121,41 @@ def _statistics(text: TextSlice) -> dict[str, np.ndarray]:
     }
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for text in slices(batch.column("text")):
-            kept = {c: batch.column(c).slice(text.first_row, text.n_rows) for c in ("doc_id", "text_key")}
-            yield pa.RecordBatch.from_pydict({**kept, **_statistics(text)})
+def _mean_ratio(text: TextSlice, ratios: np.ndarray) -> np.ndarray:
+    row, bucket = _buckets(text, len(ratios))
+    return np.bincount(row, ratios[bucket], text.n_rows) / np.maximum(text.count(row), 1) / RATIO_PARTS
+
 
+def _with_verdict(documents: DataFrame, columns: list[str], ratios: np.ndarray, least_ratio: float) -> DataFrame:
+    """These columns of every document, then its counts, `log_ratio`, `base_failed` and `kept`."""
+    shared = documents.sparkSession.sparkContext.broadcast(ratios)
 
-def _bucket_lists(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def collect(batches):
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text in slices(batch.column("text")):
-                row, bucket = _buckets(text, buckets)
-                order = np.argsort(row, kind="stable")
-                ends = np.searchsorted(row[order], np.arange(text.n_rows + 1))
-                yield pa.RecordBatch.from_pydict({
-                    "text_key": batch.column("text_key").slice(text.first_row, text.n_rows),
-                    "buckets": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(bucket[order])),
-                })
-
-    return collect
+                own = {c: batch.column(c).slice(text.first_row, text.n_rows) for c in columns}
+                found = {**_statistics(text), "log_ratio": _mean_ratio(text, shared.value)}
+                yield pa.RecordBatch.from_pydict({**own, **found})
 
-
-def _text_scores(keyed: DataFrame, ratios: Ratios) -> DataFrame:
-    """(text_key, log_ratio) of every text with a word. Copies of a text have its mean too."""
-    table = F.broadcast(ratios.table) if ratios.buckets <= BROADCAST_BUCKETS else ratios.table
+    schema = StructType([documents.schema[c] for c in columns])
+    for name in STATISTICS:
+        schema = schema.add(name, "long")
+    failed = (F.col("n_words") < MIN_WORDS) | (
+        100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
+    )
     return (
-        keyed.select("text_key", "text").mapInArrow(_bucket_lists(ratios.buckets), "text_key long, buckets array<long>")
-        .select("text_key", F.explode("buckets").alias("bucket"))
-        .join(table, "bucket")
-        .groupBy("text_key")
-        .agg((F.sum("parts") / F.count("*") / RATIO_PARTS).alias("log_ratio"))
+        documents.mapInArrow(describe, schema.add("log_ratio", "double"))
+        .withColumn("base_failed", failed)
+        .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= least_ratio))
     )
 
 
-def assess(documents: DataFrame, ratios: Ratios, least_ratio: float = LEAST_RATIO) -> DataFrame:
+def assess(documents: DataFrame, ratios: np.ndarray, least_ratio: float = LEAST_RATIO) -> DataFrame:
     """One row per document: word and repetition counts, `base_failed`, `log_ratio` and `kept`.
 
     Null and empty texts have no words and fail. Other columns of `documents` are not read; repeated
     rows each get their own, equal, row."""
-    doc_id = documents.schema["doc_id"].dataType.simpleString()
-    keyed = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    described = keyed.mapInArrow(_describe, f"doc_id {doc_id}, text_key long, {_STATISTICS}")
-    found = described.join(_text_scores(keyed, ratios), "text_key", "left").drop("text_key").withColumn(
-        "log_ratio", F.coalesce("log_ratio", F.lit(0.0))
-    )
-    failed = (F.col("n_words") < MIN_WORDS) | (
-        100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
-    )
-    return found.withColumn("base_failed", failed).withColumn(
-        "kept", ~F.col("base_failed") & (F.col("log_ratio") >= least_ratio)
-    )
+    return _with_verdict(documents.select("doc_id", "text"), ["doc_id"], ratios, least_ratio)
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:
@@ -177,7 +170,8 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
-    """The documents the quality rules keep, columns unchanged."""
+    """The documents the quality rules keep, columns unchanged. Each row is judged by its own text, also
+    rows without an id or with a repeated one."""
     ratios = log_ratios(documents, trusted_documents(load(spark, base_dir, "labels")))
-    kept = assess(documents, ratios).where("kept").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").select(documents.columns)
+    rows = packed(documents)
+    return unpacked(_with_verdict(rows, rows.columns, ratios, LEAST_RATIO).where("kept"), documents.columns)
