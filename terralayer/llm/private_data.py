@@ -16,14 +16,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terralayer.llm.tables import durable, packed, unpacked
+from terralayer.llm.tables import durable, packed, stored, unpacked
 from terralayer.sources.tables import load
 
 #: Share of an entity's information that a word may give away.
 DISCLOSURE = 0.9
 #: Different texts in which the word must meet the entity.
 LEAST_TEXTS = 3
-#: Telling words up to this many are broadcast; more are joined by shuffling.
+#: Tables of up to this many words, each a hash or two, are broadcast; larger ones are joined by shuffling.
 BROADCAST_TERMS = 500_000
 
 # A local part starts where its run of characters does, or where the match before it ended.
@@ -95,35 +95,49 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), F.lit(0)))
 
 
+def _term_keys(text: Column) -> Column:
+    return F.transform(_terms(text), lambda term: F.xxhash64(term))
+
+
+def _few(terms: DataFrame) -> bool:
+    return terms.count() <= BROADCAST_TERMS
+
+
+def _documents_with(documents: DataFrame, terms: DataFrame) -> DataFrame:
+    """(term, with_term): in how many documents each of these terms is, if in any."""
+    words = documents.select(F.explode(_term_keys(F.col("text"))).alias("term"))
+    if _few(terms):
+        words = words.join(F.broadcast(terms), "term")
+        return words.groupBy("term").agg(F.count("*").alias("with_term"))
+    return words.groupBy("term").agg(F.count("*").alias("with_term")).join(terms, "term")
+
+
 def telling_terms(documents: DataFrame, found: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
-    """(entity, term) pairs whose term gives away at least `disclosure` of the entity. `found` holds the
-    documents' `entities`, one for each pattern span."""
-    inside = found.select("row", F.explode("entities").alias("entity")).distinct()
-    texts = (
-        documents.join(found.select("row").distinct(), "row", "left_semi").dropDuplicates(["row"])
-        .select("row", _terms(F.col("text")).alias("terms"))
-        .withColumn("at", F.slice(F.array_sort(F.transform("terms", lambda t: F.xxhash64(t))), 1, 2))
-    )
-    inside = inside.join(texts.select("row", "at"), "row")
+    """(entity, term) pairs whose term gives away at least `disclosure` of the entity; terms are hashes. `found`
+    holds, by `row`, the `entities` of each document that has any, and its `terms`.
+
+    Only words that stand beside a repeated entity in several documents are counted over the corpus."""
+    texts = found.dropDuplicates(["row"]).withColumn("at", F.slice(F.array_sort("terms"), 1, 2))
+    inside = texts.select("row", "at", F.explode(F.array_distinct("entities")).alias("entity"))
     entities = durable(
         inside.groupBy("entity").agg(F.count("*").alias("with_entity"), F.count_distinct("at").alias("n_texts"))
         .where(F.col("n_texts") >= LEAST_TEXTS).drop("n_texts")
     )
-    every = documents.agg(F.count("*").alias("n_documents"))
+    inside = durable(inside.join(entities, "entity"))
+    words = texts.join(inside.select("row").distinct(), "row", "left_semi").select("row", "at", F.explode("terms").alias("term"))
+    beside = durable(words.groupBy("term").count().where(F.col("count") >= LEAST_TEXTS).select("term"))
+
     both, entity, term, n = (F.col(c).cast("double") for c in ("with_both", "with_entity", "with_term", "n_documents"))
     # A word in more documents than this cannot tell enough, even if it is in all that hold the entity.
     rare = F.log(n / term) >= disclosure * F.log(n / entity) - 1e-9
-    most = entities.agg(F.max("with_entity").alias("with_entity")).crossJoin(every)
+    most = entities.agg(F.max("with_entity").alias("with_entity")).crossJoin(documents.agg(F.count("*").alias("n_documents")))
     terms = durable(
-        documents.select(F.explode(_terms(F.col("text"))).alias("term"))
-        .groupBy("term").agg(F.count("*").alias("with_term")).where(F.col("with_term") >= LEAST_TEXTS)
-        .crossJoin(F.broadcast(most)).where(rare).select("term", "with_term", "n_documents")
+        _documents_with(documents, beside).crossJoin(F.broadcast(most)).where(rare).select("term", "with_term", "n_documents")
     )
-    met = F.broadcast(terms) if terms.count() <= BROADCAST_TERMS else terms
-    telling = texts.select("row", "at", F.explode("terms").alias("term")).join(met, "term")
+    met = F.broadcast(terms) if _few(terms) else terms
     shared = F.log(both * n / (entity * term)) / F.log(n / entity)
     return (
-        telling.join(inside.select("row", "entity"), "row").join(entities, "entity").where(rare)
+        words.join(met, "term").join(inside.drop("at"), "row").where(rare)
         .groupBy("entity", "term", "with_entity", "with_term", "n_documents")
         .agg(F.count("*").alias("with_both"), F.count_distinct("at").alias("n"))
         .where((F.col("n") >= LEAST_TEXTS) & (2 * F.col("n") >= F.col("with_both")))
@@ -139,17 +153,26 @@ def personal_spans(documents: DataFrame, disclosure: float = DISCLOSURE) -> Data
     Null and empty texts have no spans."""
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
     entities = F.transform("base", lambda s: F.xxhash64(F.lower(s["value"])))
-    found = durable(rows.withColumn("base", pattern_spans("text")).select("doc_id", "row", "base", entities.alias("entities")))
-    telling = telling_terms(rows, found.where(F.size("entities") > 0), disclosure)
-    words = (
-        found.select("row", F.explode("entities").alias("entity")).distinct()
-        .join(telling, "entity").groupBy("row").agg(F.array_sort(F.collect_set("term")).alias("terms"))
+    found = stored(
+        rows.withColumn("base", pattern_spans("text")).withColumn("entities", entities)
+        .select("doc_id", "row", "base", "entities", F.when(F.size("entities") > 0, _term_keys(F.col("text"))).alias("terms")),
+        "personal-data",
+    )
+    holders = found.where(F.size("entities") > 0).select("row", "entities", "terms")
+    telling = telling_terms(rows, holders, disclosure)
+    words = durable(
+        holders.select("row", F.explode("entities").alias("entity")).distinct()
+        .join(telling, "entity").select("row", "term").distinct()
     )
+    keys = words.groupBy("row").agg(F.collect_set("term").alias("keys"))
+    told = rows.join(F.broadcast(keys) if _few(words) else keys, "row")
+    terms = F.array_sort(F.filter(_terms(F.col("text")), lambda term: F.array_contains("keys", F.xxhash64(term))))
     # Letters only, so the words need no quoting.
-    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(terms, "|"), F.lit(r")(?!\p{L})"))
     told = (
-        rows.dropDuplicates(["row"]).join(words, "row").select("row", "text", pattern.alias("pattern"))
+        told.select("row", "text", pattern.alias("pattern"))
         .select("row", matches(F.col("text"), F.col("pattern"), "term").alias("more"))
+        .dropDuplicates(["row"])
     )
     none = F.array().cast(_SPANS)
     return found.join(told, "row", "left").select("doc_id", "row", F.concat("base", F.coalesce("more", none)).alias("spans"))
