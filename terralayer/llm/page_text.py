@@ -30,7 +30,7 @@ _BLOCK_TAGS = frozenset(
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SILENT_TAGS = frozenset(
-    "script style head title template noscript iframe object svg math canvas audio video button select "
+    "script style head title template noscript iframe object svg canvas audio video button select "
     "textarea option datalist".split()
 )
 _SURROUNDING_TAGS = frozenset("nav aside menu dialog".split())
@@ -42,8 +42,43 @@ _SURROUNDING_NAMES = frozenset(
     "notice notices pager pagination popup promo promoted promotion related reply replies respond share sharing "
     "sidebar signup skip social sponsor sponsored subscribe toolbar widget widgets".split()
 )
+#: Words that go with those in ids; an id with any other word is taken for a title's.
+_COMPANIONS = frozenset(
+    "area bar bottom box buttons container form inner left links list main posts reader right section site top user wrapper".split()
+)
+#: Words that tell that an element has such a part beside its text, as in "post-with-sidebar".
+_BESIDE = frozenset("has no with without".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _NAME = re.compile(r"[a-z]+")
 
+#: Start tags that end an open element of the second kinds, unless one of the third lies between.
+_IMPLIED_ENDS = (
+    ("li", ("li",), ("ul", "ol", "menu")),
+    ("dt dd", ("dt", "dd"), ("dl",)),
+    ("tr tbody tfoot thead", ("tr",), ("table",)),
+    ("td th", ("td", "th"), ("table", "tr")),
+)
+_ENDS = {tag: (ended, walls) for tags, ended, walls in _IMPLIED_ENDS for tag in tags.split()}
+#: A paragraph ends before these.
+_ENDS_PARAGRAPH = _BLOCK_TAGS - frozenset("body caption head html legend tbody td tfoot th thead title tr".split())
+_PARAGRAPH_WALLS = ("button", "caption", "object", "table", "td", "th")
+
+
+def _names_surroundings(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
+    """Whether class, id or role name a part round the article. Ids of headings and sections are often made
+    from a title's words, so an id counts only if all of its words fit, and on a heading not at all."""
+    for attribute, value in attributes:
+        if attribute not in ("class", "id", "role"):
+            continue
+        for name in (value or "").lower().split():
+            words = set(_NAME.findall(name))
+            if words.isdisjoint(_SURROUNDING_NAMES) or words & _BESIDE:
+                continue
+            if attribute != "id" or (tag not in _HEADINGS and words <= _SURROUNDING_NAMES | _COMPANIONS):
+                return True
+    return False
+
+
 SURROUNDING, UNNAMED, ARTICLE = -1, 0, 1
 #: part, words, link density, words before, density before, words after, density after, main text?
 LABELLED_BLOCKS = (
@@ -134,7 +169,8 @@ class Block:
 
 
 class _Blocks(HTMLParser):
-    """Collects the text blocks of a page. Elements left open end with the element around them."""
+    """Collects the text blocks of a page. Paragraphs, list items and table cells left open end where the next
+    begins, other open elements with the element around them."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -153,10 +189,9 @@ class _Blocks(HTMLParser):
 
     def _named(self, tag: str, attributes: list[tuple[str, str | None]]) -> tuple[int, int, bool]:
         inside, named, settled = self._place()
-        names = " ".join(value or "" for name, value in attributes if name in ("class", "id", "role")).lower()
         if settled or tag in _SURROUNDING_TAGS or (tag in ("header", "footer") and inside != ARTICLE):
             return SURROUNDING, named, True
-        if tag not in ("body", "html", *_ARTICLE_TAGS) and not _SURROUNDING_NAMES.isdisjoint(_NAME.findall(names)):
+        if tag not in ("body", "html", *_ARTICLE_TAGS) and _names_surroundings(tag, attributes):
             return SURROUNDING, named + 1, False
         return ARTICLE if tag in _ARTICLE_TAGS else inside, named, False
 
@@ -183,9 +218,23 @@ class _Blocks(HTMLParser):
                 block.part = SURROUNDING
         return blocks
 
+    def _end_implied(self, ended: tuple[str, ...], walls: tuple[str, ...]) -> None:
+        """End the innermost open element of these kinds, unless a wall is open inside it."""
+        if any(self._depth[tag] for tag in ended):
+            for name, _, _ in reversed(self._open):
+                if name in ended:
+                    return self.handle_endtag(name)
+                if name in walls:
+                    return None
+        return None
+
     def handle_starttag(self, tag, attrs):
         if tag in _BLOCK_TAGS:
             self.end_block()
+            if tag in _ENDS_PARAGRAPH:
+                self._end_implied(("p",), _PARAGRAPH_WALLS)
+            if tag in _ENDS:
+                self._end_implied(*_ENDS[tag])
         elif tag == "br":
             self.handle_data(" ")
         if tag not in _VOID_TAGS:
