@@ -12,13 +12,14 @@ settled before it looks closer:
 3. Only blocks that share an anchor but differ somewhere are left: the edges of repeats. Their texts meet
    by anchor, and fingerprints of their single windows tell which of them are repeated.
 
-Anchors shared by very many different blocks are not gathered in one task; their single windows are
-counted like blocks.
+Anchors shared by very many different blocks are not gathered in one task. Their windows are compared in ranges, by
+how far they reach before the anchor: a range whose bytes all recur is repeated, one whose shared bytes do not recur is
+unique, and only the rest, where a repeat ends, is split into smaller ranges.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -35,8 +36,11 @@ REPEAT_BYTES = 400
 ANCHOR_BYTES = 32
 #: Anchors with more different blocks than this are compared across tasks.
 BLOCKS_IN_TASK = 1000
+#: Windows in a range, from one comparison across tasks to the next.
+RANGE_WINDOWS = (256, 64, 16, 4, 1)
 
-_BLOCK = "anchor long, block long, doc_id long, start int, windows int"
+_BLOCK = "anchor long, block long, doc_id long, start int, windows int, at int"
+_RANGE = "doc_id long, start int, settled boolean, range int, core long, reach int, stretch long, length int"
 _SPAN = "doc_id long, start int, length int"
 
 
@@ -54,12 +58,12 @@ def _least_in_reach(values: np.ndarray, reach: int) -> np.ndarray:
     return (least & np.uint64(2**32 - 1)).astype(np.int64)
 
 
-def _blocks_of(text: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(first window, number of windows, anchor, fingerprint) of each block of a slice."""
+def _blocks_of(text: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(first window, number of windows, place of the anchor, anchor, fingerprint) of each block of a slice."""
     prints = text.byte_prints.of_length(ANCHOR_BYTES)
     reach = REPEAT_BYTES - ANCHOR_BYTES + 1
     if len(prints) < reach:
-        return (np.zeros(0, np.int64),) * 4
+        return (np.zeros(0, np.int64),) * 5
     place = _least_in_reach(prints, reach)
     start = np.arange(len(place))
     row = text.rows_of(start)
@@ -70,14 +74,14 @@ def _blocks_of(text: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     closes = inside.copy()
     closes[:-1] &= opens[1:] | ~inside[1:]
     end = np.flatnonzero(closes) + 1
-    return first, end - first, prints[place[first]], text.byte_prints.of(first, end - 1 + REPEAT_BYTES)
+    return first, end - first, place[first], prints[place[first]], text.byte_prints.of(first, end - 1 + REPEAT_BYTES)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
         for text in slices(batch.column("text")):
-            first, windows, anchor, block = _blocks_of(text)
+            first, windows, place, anchor, block = _blocks_of(text)
             row = text.rows_of(first)
             yield pa.RecordBatch.from_pydict({
                 "anchor": anchor.astype(np.uint64).view(np.int64),
@@ -85,6 +89,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "doc_id": ids[text.first_row + row].astype(np.int64),
                 "start": (first - text.offsets[row]).astype(np.int32),
                 "windows": windows.astype(np.int32),
+                "at": (place - first).astype(np.int32),
             })
 
 
@@ -126,14 +131,66 @@ def _repeated_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield stretches(held.reset_index(drop=True))
 
 
-def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, BLOCKS_IN_TASK):
-            rows = batch.slice(at, BLOCKS_IN_TASK).to_pandas()
-            row, window, prints = _window_prints(rows)
-            start = (rows["start"].to_numpy()[row] + window).astype(np.int32)
-            columns = [prints.view(np.int64), rows["doc_id"].to_numpy()[row], start, rows["settled"].to_numpy()[row]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["window", "doc_id", "start", "settled"])
+def _range_prints(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For each of a block's `ranges`: fingerprints of the bytes that all windows of the range share (`core`), and
+    of all bytes of the block's own windows in it (`stretch`), which begin `reach` bytes before the anchor."""
+
+    def ranges_of(rows: pd.DataFrame) -> pa.RecordBatch:
+        row = np.repeat(np.arange(len(rows)), rows["ranges"].str.len())
+        index = np.concatenate(rows["ranges"].to_numpy())
+        sizes = rows["bytes"].str.len().to_numpy()
+        prints = Fingerprints(np.frombuffer(b"".join(rows["bytes"]), np.uint8), BYTE_BASE)
+        at, windows = rows["at"].to_numpy()[row].astype(np.int64), rows["windows"].to_numpy()[row]
+        anchor = (np.cumsum(sizes) - sizes)[row] + at
+        least, most = index * size, np.minimum(index * size + size - 1, REPEAT_BYTES - ANCHOR_BYTES)
+        nearest, reach = np.maximum(least, at - windows + 1), np.minimum(most, at)
+        return pa.RecordBatch.from_pydict({
+            "doc_id": rows["doc_id"].to_numpy()[row],
+            "start": rows["start"].to_numpy()[row],
+            "settled": rows["settled"].to_numpy()[row],
+            "range": index.astype(np.int32),
+            "core": prints.of(anchor - least, anchor - most + REPEAT_BYTES).view(np.int64),
+            "reach": reach.astype(np.int32),
+            "stretch": prints.of(anchor - reach, anchor - nearest + REPEAT_BYTES).view(np.int64),
+            "length": (reach - nearest + REPEAT_BYTES).astype(np.int32),
+        })
+
+    def prints_of(batches):
+        for batch in batches:
+            for first in range(0, batch.num_rows, BLOCKS_IN_TASK):
+                yield ranges_of(batch.slice(first, BLOCKS_IN_TASK).to_pandas())
+
+    return prints_of
+
+
+def _repeated_across_tasks(blocks: DataFrame) -> DataFrame:
+    """The repeated stretches of blocks whose anchors are too frequent for one task."""
+    found = blocks.selectExpr("doc_id", "start", "windows as length").limit(0)
+    ranges = F.expr(f"sequence((at - windows + 1) div {RANGE_WINDOWS[0]}, at div {RANGE_WINDOWS[0]})")
+    level = blocks.withColumn("ranges", ranges.cast("array<int>"))
+    places = blocks.select("doc_id", "start", "at")
+    for size, smaller in zip(RANGE_WINDOWS, (*RANGE_WINDOWS[1:], 0), strict=True):
+        prints = durable(level.mapInArrow(_range_prints(size), _RANGE))
+        again = prints.groupBy("reach", "stretch").agg(
+            F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "range")).alias("one")
+        ).where("n > 1")
+        marked = durable(prints.join(again, ["reach", "stretch"], "left"))
+        whole = marked.where("n > 1 and not settled").join(places, ["doc_id", "start"])
+        found = found.union(whole.selectExpr("doc_id", "start + at - reach as start", "length"))
+        # One of several equal stretches stands for all of them.
+        going = marked.where("n is null or one = struct(doc_id, start, range)")
+        cores = going.groupBy("range", "core").agg(F.count("*").alias("n_core"), F.count_if(F.col("n").isNull()).alias("n_open"))
+        still = durable(
+            going.join(cores.where("n_core > 1 and n_open > 0"), ["range", "core"], "left_semi")
+            .groupBy("doc_id", "start").agg(F.collect_list("range").alias("wide"))
+        )
+        if not smaller or still.isEmpty():
+            break
+        parts = size // smaller
+        split = F.flatten(F.transform("wide", lambda r: F.sequence(r * parts, r * parts + parts - 1)))
+        held = f"filter(ranges, r -> r between (at - windows + 1) div {smaller} and at div {smaller})"
+        level = blocks.join(still.select("doc_id", "start", split.alias("ranges")), ["doc_id", "start"]).withColumn("ranges", F.expr(held))
+    return found
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
@@ -143,7 +200,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     texts = documents.where("doc_id is not null").selectExpr("cast(doc_id as long) as doc_id", "text")
     blocks = texts.mapInArrow(_blocks, _BLOCK)
     counted = blocks.groupBy("anchor", "block").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "windows")).alias("first")
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "windows", "at")).alias("first")
     )
     anchors = counted.groupBy("anchor").agg(F.count("*").alias("n_blocks"), F.sum("n").alias("total"))
     known = durable(counted.join(anchors.where("total > 1"), "anchor").select("anchor", "block", "n", "first.*", "n_blocks"))
@@ -151,26 +208,20 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
         "doc_id", "start", f"windows + {REPEAT_BYTES - 1} as length"
     )
     wanted = known.where("n_blocks > 1").groupBy("doc_id").agg(
-        F.collect_list(F.struct("anchor", "start", "windows", (F.col("n") > 1).alias("settled"), "n_blocks")).alias("open")
+        F.collect_list(F.struct("anchor", "start", "windows", "at", (F.col("n") > 1).alias("settled"), "n_blocks")).alias("open")
     )
     raw = F.encode("text", "UTF-8")
     cut = texts.join(wanted, "doc_id").select("doc_id", F.explode(
         F.transform("open", lambda b: F.struct(
-            *[b[name].alias(name) for name in ("anchor", "start", "windows", "settled", "n_blocks")],
+            *[b[name].alias(name) for name in ("anchor", "start", "windows", "at", "settled", "n_blocks")],
             F.substring(raw, b["start"] + 1, b["windows"] + REPEAT_BYTES - 1).alias("bytes"),
         ))
     ).alias("b")).select("doc_id", "b.*")
     edges = stored(cut, "repeat-edges")
     few = edges.where(F.col("n_blocks") <= BLOCKS_IN_TASK).drop("n_blocks")
     near = few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeated_in_task, _SPAN)
-    single = edges.where(F.col("n_blocks") > BLOCKS_IN_TASK).drop("n_blocks").mapInArrow(
-        _single_windows, "window long, doc_id long, start int, settled boolean"
-    )
-    often = single.groupBy("window").agg(F.count("*").alias("n")).where("n > 1")
-    far = single.where("not settled").join(often, "window", "left_semi").selectExpr(
-        "doc_id", "start", f"{REPEAT_BYTES} as length"
-    )
-    return whole.union(near).union(far)
+    often = edges.where(F.col("n_blocks") > BLOCKS_IN_TASK).drop("n_blocks")
+    return whole.union(near) if often.isEmpty() else whole.union(near).union(_repeated_across_tasks(often))
 
 
 def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
