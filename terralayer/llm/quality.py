@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from terralayer.llm.tables import packed, stored, unpacked
+from terralayer.llm.tables import durable, packed, stored, unpacked
 from terralayer.llm.text_arrays import TextSlice, covered, seen_before, slices
 from terralayer.sources.tables import load
 
@@ -30,6 +30,8 @@ RATIO_PARTS = 1024
 RATIO_BLOCK = 1 << 16
 #: Occurrences, at the rate of the whole corpus, added to both counts of a bucket: rare buckets weigh little.
 PRIOR = 4
+#: Up to this many trusted ids, some 100 MB, are broadcast; for more, the texts are shuffled to them once.
+BROADCAST_IDS = 2_000_000
 #: Mean log ratio a document must reach.
 LEAST_RATIO = -0.1
 MIN_WORDS = 20
@@ -79,7 +81,10 @@ def log_ratios(documents: DataFrame, trusted_ids: DataFrame) -> np.ndarray:
     """Per bucket, how much likelier it is in trusted text than in the corpus, as a log ratio in units of
     1 / RATIO_PARTS. All documents whose id is in `trusted_ids` (doc_id) are trusted; without any, all ratios are 0."""
     buckets = bucket_count(documents)
-    trusted = trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True))
+    # Stored first: only a known size keeps Spark from shuffling all texts before it looks.
+    trusted = durable(trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True)))
+    if trusted.count() <= BROADCAST_IDS:
+        trusted = F.broadcast(trusted)
     counts = stored(
         documents.select("doc_id", "text").join(trusted, "doc_id", "left")
         .select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
