@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from terralayer.functions import geometry as G
 from terralayer.functions.rings import to_wkt
+from terralayer.functions.slices import map_rows
 from terralayer.operators.arrangement import ENDS, KEY, cover_pieces, cut_edges, on_grid, shape_edges, step_scale
 from terralayer.operators.components import connected_components
 from terralayer.operators.overlay import area_term, overlay
@@ -17,8 +18,7 @@ from terralayer.session import stage
 
 @F.arrow_udf(T.StringType())
 def _area_text(edges: pa.Array, scale: pa.Array) -> pa.Array:
-    rows = zip(edges.to_pylist(), scale.to_pylist(), strict=True)
-    return pa.array([to_wkt([tuple(edge[end] for end in ENDS) for edge in found], [], [], step) for found, step in rows], pa.string())
+    return map_rows(lambda found, step: to_wkt([tuple(edge[end] for end in ENDS) for edge in found], [], [], step), pa.string(), edges, scale)
 
 
 def simple_areas(areas: DataFrame, name: str = "simple") -> DataFrame:
