@@ -96,6 +96,21 @@ def test_store_gaps(spark, tmp_path):
     assert (got[2].gap_area, got[2].geom_wkt[-5:], got[3].area, got[3].geom_wkt) == (0, "EMPTY", None, None)
 
 
+def test_store_boxes_are_not_worked_out_from_polygons(spark, city, monkeypatch):
+    folder, _, _ = city
+    kind = "Sporting Goods Store"
+    write_table(spark, folder, "poi_points", [(i, 2019, kind, f"POINT({i} {i})", 0) for i in range(9)], "gid long, snap_year int, poi_type string, geom_wkt string, srid int")
+    plans, store = [], land_use.stage
+
+    def watched(rows, name):
+        plans.append(len(rows._jdf.queryExecution().optimizedPlan().toString()))
+        return store(rows, name)
+
+    monkeypatch.setattr(land_use, "stage", watched)
+    land_use.sport_store_gaps(spark, folder, distance=2.0)
+    assert max(plans) < 100_000
+
+
 def test_buffers_cover_what_is_near(spark):
     shapes = {1: "LINESTRING(0 0,40 0,40 30,0 30,0 1)", 2: "POINT(5 5)", 3: "POLYGON((0 0,50 0,50 50,0 50,0 0),(20 20,30 20,30 30,20 30,20 20))"}
     layer = spark.createDataFrame(list(shapes.items()), "id int, wkt string").select("id", G.from_wkt_simple("wkt").alias("geom"))
