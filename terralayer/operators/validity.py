@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from terralayer.functions.plain_rings import is_plain_ring
 from terralayer.functions.rings import polygons_of
 from terralayer.operators.arrangement import ENDS, KEY, cover_pieces, cut_edges, on_grid, shape_edges, step_scale
 from terralayer.session import stage
@@ -27,6 +28,10 @@ def invalid_polygons(layer: DataFrame, name: str = "validity") -> DataFrame:
     vertex repeated in a row do no harm, and EMPTY is valid.
 
     Coordinates are compared to a ten-trillionth of the largest one of their geometry."""
+    # A single ring that keeps clear of itself breaks no rule. Edges of the others alone are shuffled and compared.
+    part = F.col("geom.parts")[0]
+    single = F.when((F.size("geom.parts") == 1) & (F.size(part["rings"]) == 1), part["rings"][0])
+    layer = stage(layer.where(~is_plain_ring(single)), f"{name}-doubtful")
     rings = layer.select("id", F.posexplode("geom.parts").alias("member", "part")).select("id", "member", F.posexplode("part.rings").alias("ring", "points"))
     # Every ring is a polygon of its own here. A ring's number tells its member, and whether it is a shell.
     one = F.struct(F.lit(0).alias("member"), F.lit("").alias("member_kind"), F.lit("POLYGON").alias("kind"), F.array("points").alias("rings"))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 from conftest import write_table
 
+from terralayer.functions.plain_rings import plain_rings
 from terralayer.plans.audits import polygon_validity_audit
 
 BOX = "(0 0,9 0,9 9,0 9,0 0)"
@@ -47,3 +49,18 @@ def test_every_rule(spark, tmp_path):
     got = {(r.layer, r.gid): r.is_valid for r in polygon_validity_audit(spark, str(tmp_path)).collect()}
     assert got.pop(("footprints_2019", 1)) is True and got.pop(("footprints_2018", 1)) is False
     assert {texts[i]: valid for (_, i), valid in got.items()} == cases
+
+
+def test_plain_rings_need_no_joins():
+    point = pa.list_(pa.struct([("x", pa.float64()), ("y", pa.float64())]))
+    plain = [[(0, 0), (9, 0), (9, 9), (0, 9), (0, 0)], [(0, 0), (9, 0), (4, 3), (9, 9), (0, 9), (0, 0)]]
+    # Crossing, touching, with a spike, without area, with a repeated corner, and with a corner almost on an edge.
+    doubtful = [
+        [(0, 0), (9, 9), (9, 0), (0, 9), (0, 0)], [(0, 0), (9, 0), (9, 9), (4, 0), (0, 9), (0, 0)], [(0, 0), (9, 0), (9, 9), (9, 0), (0, 0)],
+        [(0, 0), (5, 5), (9, 9), (0, 0)], [(0, 0), (0, 0), (9, 0), (9, 9), (0, 0)], [(0, 0), (9, 0), (9, 9), (4, 1e-13), (0, 9), (0, 0)], None,
+    ]
+    rings = pa.array([ring and [{"x": x, "y": y} for x, y in ring] for ring in [None, *plain, *doubtful]], point)
+    # Far from the origin too, and in a part of a longer column.
+    assert plain_rings(rings.slice(1)).to_pylist() == [True] * len(plain) + [False] * len(doubtful)
+    moved = pa.array([[{"x": x + 4e5, "y": y + 5e6} for x, y in ring] for ring in plain + doubtful[:2]], point)
+    assert plain_rings(moved).to_pylist() == [True, True, False, False]
