@@ -56,6 +56,8 @@ def nearest_line(shapes: DataFrame, lines: DataFrame, name: str = "nearest") ->
     segments = segments.select("*", *cells)
     levels = _pyramid(segments, size, n_levels, name)
 
+    # Geometries are read from text once, not at every use.
+    shapes = stage(shapes.select("id", "geom"), f"{name}-shapes")
     boxed = shapes.withColumn("shape_box", G.bbox("geom")).where("shape_box is not null")
     corner = G.vertices("geom")[0]
     start = boxed.select("id", "shape_box", corner["x"].alias("x"), corner["y"].alias("y"), F.lit(float("inf")).alias("bound"))
@@ -65,20 +67,30 @@ def nearest_line(shapes: DataFrame, lines: DataFrame, name: str = "nearest") ->
     front = front.select("id", "shape_box", "x", "y", "bound", "up.*")
     by_id = Window.partitionBy("id")
     for level in reversed(levels):
-        met = front.join(level, ["up_x", "up_y"]).withColumn("gap", G.box_distance(F.col("shape_box"), F.col("box")))
+        # What is beyond the bound cannot lower it either, so it goes before rows are brought together by shape.
+        met = front.join(level, ["up_x", "up_y"]).withColumn("gap", G.box_distance(F.col("shape_box"), F.col("box"))).where(F.col("gap") <= F.col("bound") + SLACK)
         seen = F.min(F.hypot(F.col("px") - F.col("x"), F.col("py") - F.col("y"))).over(by_id)
         kept = met.withColumn("bound", F.least("bound", seen)).where(F.col("gap") <= F.col("bound") + SLACK)
         front = stage(kept.select("id", "shape_box", "x", "y", "bound", F.col("cx").alias("up_x"), F.col("cy").alias("up_y")), f"{name}-front")
 
     leaves = front.withColumnsRenamed({"up_x": "cx", "up_y": "cy"})
-    met = leaves.join(segments, ["cx", "cy"]).where(G.box_distance(F.col("shape_box"), F.col("box")) <= F.col("bound") + SLACK)
-    pairs = met.select("id", "line_id", "s").join(shapes.select("id", "geom"), "id")
-    point = F.struct(F.col("s.ax").alias("ax"), F.col("s.ay").alias("ay"))
-    edges = F.array_min(F.transform(G.segments("geom"), lambda edge: G.segment_distance(edge, F.col("s"))))
-    points = F.array_min(
-        F.transform(F.filter("geom.parts", lambda p: p["kind"] == "POINT"), lambda p: G.point_segment_distance(p["rings"][0][0]["x"], p["rings"][0][0]["y"], F.col("s")))
+    met = leaves.join(segments, ["cx", "cy"]).withColumn("gap", G.box_distance(F.col("shape_box"), F.col("box"))).where(F.col("gap") <= F.col("bound") + SLACK)
+    # No point of a shape is farther from its first corner than its box is wide, so the corner's distances tell which segments can be nearest.
+    width = F.hypot(F.col("shape_box.xmax") - F.col("shape_box.xmin"), F.col("shape_box.ymax") - F.col("shape_box.ymin"))
+    near = met.withColumn("far", G.point_segment_distance(F.col("x"), F.col("y"), F.col("s"))).withColumn("bound", F.least("bound", F.min("far").over(by_id)))
+    near = near.where(F.greatest(F.col("gap"), F.col("far") - width) <= F.col("bound") + SLACK)
+    pairs = near.select("id", "line_id", "s", "shape_box").join(shapes, "id")
+    px, py = F.col("s.ax"), F.col("s.ay")
+    in_box = px.between(F.col("shape_box.xmin"), F.col("shape_box.xmax")) & py.between(F.col("shape_box.ymin"), F.col("shape_box.ymax"))
+    inside = F.when(in_box, G.point_in_polygonal("geom", px, py)).otherwise(F.lit(False))
+    points = F.transform(
+        F.filter("geom.parts", lambda p: p["kind"] == "POINT"),
+        lambda p: F.struct(*[p["rings"][0][0][c].alias(end + c) for end in "ab" for c in "xy"]),
     )
-    inside = G.point_in_polygonal("geom", point["ax"], point["ay"])
-    distance = F.when(inside, F.lit(0.0)).otherwise(F.least(edges, points))
-    best = pairs.select("id", "line_id", distance.alias("distance")).groupBy("id").agg(F.min(F.struct("distance", "line_id")).alias("best"))
+    # Each edge is a row of its own, which Spark measures much faster than the edges of an array.
+    pieces = pairs.select("id", "line_id", "s", inside.alias("inside"), F.explode(F.concat(G.segments("geom"), points)).alias("edge"))
+    is_point = (F.col("edge.ax") == F.col("edge.bx")) & (F.col("edge.ay") == F.col("edge.by"))
+    apart = F.when(is_point, G.point_segment_distance(F.col("edge.ax"), F.col("edge.ay"), F.col("s"))).otherwise(G.segment_distance(F.col("edge"), F.col("s")))
+    distance = F.when(F.col("inside"), F.lit(0.0)).otherwise(apart)
+    best = pieces.select("id", "line_id", distance.alias("distance")).groupBy("id").agg(F.min(F.struct("distance", "line_id")).alias("best"))
     return shapes.select("id").join(best, "id", "left").select("id", "best.line_id", "best.distance")

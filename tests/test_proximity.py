@@ -7,7 +7,10 @@ from itertools import combinations
 
 import pytest
 from conftest import write_table
+from pyspark.sql import functions as F
 
+from terralayer.functions import geometry as G
+from terralayer.operators.nearest_line import nearest_line
 from terralayer.plans import proximity
 
 
@@ -63,3 +66,19 @@ def test_development_areas(spark, city):
     got = {row.area_id: tuple(row)[1:] for row in proximity.development_areas(spark, folder).collect()}
     assert got == {of: pytest.approx(found) for of, found in expected.items()}
     assert expected[100][0] == 40
+
+
+def test_shapes_are_read_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    texts = [(i, square(40 * i, 30, 10)) for i in range(50)]
+    shapes = spark.createDataFrame(texts, "id long, wkt string").select("id", G.from_wkt_simple(counted("wkt")).alias("geom"))
+    lines = spark.createDataFrame([(7, "LINESTRING(0 0,3000 0)"), (8, "LINESTRING(0 90,3000 90)")], "line_id long, wkt string")
+    found = nearest_line(shapes, lines.select("line_id", G.from_wkt_simple("wkt").alias("geom")), "read-once").collect()
+    assert {(row.line_id, row.distance) for row in found} == {(7, 30.0)} and len(found) == 50
+    assert reads.value == 50
