@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from terralayer.functions import geometry as G
 from terralayer.operators.arrangement import cut_edges
+from terralayer.operators.overlay import overlay_areas
 from terralayer.plans.shapes import shape_pairs
 
 
@@ -22,3 +24,10 @@ def test_cells_of_edges_are_joined_without_a_broadcast(spark):
     )
     joins = [line for line in plan_of(cut_edges(edges)).splitlines() if "Join" in line and "cx" in line]
     assert joins and not any("Broadcast" in line for line in joins)
+
+
+def test_areas_of_overlays_shuffle_edges_once(spark):
+    """Polygons meet the grids of their groups, edges go to their cells, and areas are summed."""
+    shapes = spark.range(3).selectExpr("id AS grp", "0 AS role", "0 AS shape", "'POLYGON((0 0,4 0,4 4,0 0))' AS wkt").withColumn("geom", G.from_wkt_simple("wkt"))
+    plan = plan_of(overlay_areas(shapes, ["first", "intersection"]))
+    assert plan.count("Exchange hashpartitioning") <= 4 and "Broadcast" not in plan
