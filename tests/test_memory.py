@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from terralayer.functions import geometry as G
-from terralayer.operators.arrangement import cut_edges
-from terralayer.operators.overlay import overlay_areas
+from terralayer.operators.arrangement import cover_pieces, cut_edges
+from terralayer.operators.overlay import overlay, overlay_areas
 from terralayer.plans.shapes import shape_pairs
 
 
@@ -31,3 +31,10 @@ def test_areas_of_overlays_shuffle_edges_once(spark):
     shapes = spark.range(3).selectExpr("id AS grp", "0 AS role", "0 AS shape", "'POLYGON((0 0,4 0,4 4,0 0))' AS wkt").withColumn("geom", G.from_wkt_simple("wkt"))
     plan = plan_of(overlay_areas(shapes, ["first", "intersection"]))
     assert plan.count("Exchange hashpartitioning") <= 4 and "Broadcast" not in plan
+
+
+def test_groups_of_overlays_are_joined_without_a_broadcast(spark):
+    edges = spark.range(9).selectExpr("id AS grp", "0 AS role", "id AS poly", "0L AS x1", "0L AS y1", "id AS x2", "5L AS y2")
+    shapes = spark.range(3).selectExpr("id AS grp", "0 AS role", "0 AS shape", "'POLYGON((0 0,4 0,4 4,0 0))' AS wkt").withColumn("geom", G.from_wkt_simple("wkt"))
+    for rows in (cut_edges(edges), cover_pieces(edges), overlay(shapes, "union")):
+        assert "Broadcast" not in plan_of(rows)
