@@ -49,6 +49,7 @@ def containing_polygons(points: DataFrame, polygons: DataFrame) -> DataFrame:
     side = (bx - ax) * (y - ay) - (by - ay) * (x - ax)
     meets = ((ay > y) != (by > y)) & (F.when(by > ay, side).otherwise(-side) > 0)
     touches = (side == 0) & x.between(F.least(ax, bx), F.greatest(ax, bx)) & y.between(F.least(ay, by), F.greatest(ay, by))
-    met = seen.join(placed, ["square", "height", "cx", "cy"]).withColumn("meets", meets).withColumn("touches", touches).where("meets or touches")
+    # Edges take up far more rows than Spark expects of the polygons' table, so they are not gathered for a broadcast.
+    met = seen.join(placed.hint("merge"), ["square", "height", "cx", "cy"]).withColumn("meets", meets).withColumn("touches", touches).where("meets or touches")
     members = met.groupBy("x", "y", "poly", "member").agg((F.count_if("meets") % 2 == 1).alias("inside"), F.max("touches").alias("on_border"))
     return members.groupBy("x", "y", "poly").agg(F.max("inside").alias("inside"), F.max("on_border").alias("on_border")).where("inside or on_border")

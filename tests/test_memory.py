@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from terralayer.functions import geometry as G
 from terralayer.operators.arrangement import cover_pieces, cut_edges
+from terralayer.operators.containment import containing_polygons
 from terralayer.operators.overlay import overlay, overlay_areas
 from terralayer.plans.shapes import shape_pairs
 
@@ -38,3 +39,9 @@ def test_groups_of_overlays_are_joined_without_a_broadcast(spark):
     shapes = spark.range(3).selectExpr("id AS grp", "0 AS role", "0 AS shape", "'POLYGON((0 0,4 0,4 4,0 0))' AS wkt").withColumn("geom", G.from_wkt_simple("wkt"))
     for rows in (cut_edges(edges), cover_pieces(edges), overlay(shapes, "union")):
         assert "Broadcast" not in plan_of(rows)
+
+
+def test_edges_of_polygons_meet_points_without_a_broadcast(spark):
+    points = spark.range(3).selectExpr("CAST(id AS double) AS x", "0.5D AS y")
+    polygons = spark.range(3).selectExpr("id AS poly", "'POLYGON((0 0,4 0,4 4,0 0))' AS wkt").select("poly", G.from_wkt_simple("wkt").alias("geom"))
+    assert "Broadcast" not in plan_of(containing_polygons(points, polygons))
