@@ -8,7 +8,7 @@ import random
 from conftest import write_table
 
 from terralayer.plans import deliveries
-from terralayer.streaming.delivery_stream import run_delivery_stream, streamed_customers, streamed_rejects
+from terralayer.streaming.delivery_stream import run_delivery_stream, stream_tables, streamed_customers, streamed_rejects, streamed_report
 
 SCHEMA = "delivery_id string, feed_id long, delivery_date date, received_at timestamp_ntz, line_no long, line string"
 NOW = dt.datetime(2024, 1, 1)
@@ -60,3 +60,26 @@ def test_stream_takes_back_overruled_results(spark, tmp_path):
     assert arrive((1, "header"), (2, "x")) == ([], [2])
     assert arrive((2, customer(1))) == ([2], [])
     assert arrive((2, "")) == ([], [2])
+
+
+def test_stream_loads_only_what_arrivals_can_change(spark, tmp_path):
+    landing, name = f"{tmp_path}/deliveries.parquet", f"stream-{tmp_path.name}"
+
+    def arrive(delivery, day, *lines):
+        rows = [(delivery, 1, dt.date(2024, 1, day), NOW, number, text) for number, text in lines]
+        spark.createDataFrame(rows, SCHEMA).write.mode("append").parquet(landing)
+        run_delivery_stream(spark, landing, name=name)
+        loads = spark.read.parquet(stream_tables(spark, name)["loads"]).groupBy("delivery_id").count().collect()
+        return {r[0]: r[1] for r in loads}
+
+    arrive("a", 1, (2, customer(1)))
+    arrive("b", 2, (2, customer(1)), (3, customer(2)), (4, customer(2)))
+    assert arrive("c", 9, (2, customer(2)), (3, customer(3))) == {"a": 1, "b": 1, "c": 1}
+    # A late line of the first delivery makes one of the second known; the third is not concerned.
+    assert arrive("a", 1, (3, customer(2))) == {"a": 2, "b": 2, "c": 1}
+    # A late delivery comes between the second and the third.
+    assert arrive("x", 5, (2, customer(3))) == {"a": 2, "b": 2, "c": 2, "x": 1}
+    batch = deliveries.load_customers(spark, str(tmp_path))
+    assert sorted(map(tuple, streamed_customers(spark, name).collect())) == sorted(map(tuple, batch["customers"].select(*deliveries.CUSTOMER_COLUMNS).collect()))
+    assert sorted(map(tuple, streamed_report(spark, name).collect())) == sorted(map(tuple, batch["report"].select(*deliveries.REPORT_COLUMNS).collect()))
+    assert [tuple(r) for r in streamed_rejects(spark, name).collect()] == [("b", 4, customer(2), "duplicate")]
